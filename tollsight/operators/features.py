@@ -274,7 +274,7 @@ def distance_bands(txns: DataFrame, requests: DataFrame, distances: DataFrame) -
 # ---------------------------------------------------------------- last seen
 
 
-def _last_seen_for(daily: DataFrame, probes: DataFrame, compat: bool = False) -> DataFrame:
+def last_seen_for(daily: DataFrame, probes: DataFrame, compat: bool = False) -> DataFrame:
     """(perf_date, tag, last_plaza, last_ts) for each probe (tag, perf_date).
 
     An as-of lookup without an inequality join: probe rows are unioned with
@@ -317,7 +317,7 @@ def last_seen(txns: DataFrame, requests: DataFrame, compat: bool = False) -> Dat
     scoped = txns if compat else scan_bounds(txns, keys, by_plaza=False)
     daily = daily_summary(scoped)
     prof = candidate_profile(daily, keys).select(*FEATURE_KEY)
-    ls = _last_seen_for(daily, prof, compat)
+    ls = last_seen_for(daily, prof, compat)
     return prof.join(ls, ["perf_date", "tag"], "left").select(*FEATURE_KEY, *LAST_SEEN_COLUMNS)
 
 
@@ -361,5 +361,5 @@ def features_with_last_seen(txns: DataFrame, requests: DataFrame, distances: Dat
     daily = daily_summary(scan_bounds(txns, keys, by_plaza=False))
     feats = assemble(daily, keys, distances)
     probes = feats.select("perf_date", "tag")
-    ls = _last_seen_for(daily, probes)
+    ls = last_seen_for(daily, probes)
     return feats.join(ls, ["perf_date", "tag"], "left").select(*FEATURE_COLUMNS, *LAST_SEEN_COLUMNS)
