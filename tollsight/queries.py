@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tollsight.operators import approx, evaluation, features, profiling, requests, scoring, summaries
 from tollsight.operators import visits as visits_ops
-from tollsight.plans import jobs
+from tollsight.plans import feed, jobs
 from tollsight.runtime import new_run_dir
 from tollsight.schemas import FEATURE_COLUMNS, REQUEST_KEY
 from tollsight.sources.lines import DROP, ingest_lines
@@ -198,22 +198,6 @@ def score_visits(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.score_visits(t.toll_txns, t.score_requests, t.plaza_distances, out)
 
 
-def reload_saved_scores(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    out = new_run_dir(spark, "scores")
-    jobs.score_visits(t.toll_txns, t.score_requests, t.plaza_distances, out)
-    from tollsight.sources.files import read_scores
-
-    return read_scores(spark, out)
-
-
-def evaluate_saved_scores(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    out = new_run_dir(spark, "evaluation")
-    jobs.score_visits(t.toll_txns, t.score_requests, t.plaza_distances, f"{out}/scores")
-    return jobs.evaluate_saved_scores(f"{out}/scores", t.plaza_exits, t.score_requests, f"{out}/reports")
-
-
 def score_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     out = new_run_dir(spark, "scoring")
@@ -240,6 +224,20 @@ def ingest_transaction_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def append_feed_to_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge txn_lines into a working copy of the log (base table + segments)."""
+    t = _t(spark, folder)
+    log_dir = new_run_dir(spark, "log")
+    return feed.append_feed(spark, t.toll_txns, log_dir, t.txn_lines, "txn_lines")
+
+
+def requests_affected_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return feed.requests_affected_by_feed(
+        t.toll_txns, t.txn_lines, t.plaza_distances, t.score_requests, t.feature_requests
+    )
+
+
 # ---------------------------------------------------------------- profiles
 
 
