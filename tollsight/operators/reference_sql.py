@@ -411,6 +411,28 @@ tot AS (SELECT plaza, sum(n) AS t FROM per GROUP BY plaza)
 SELECT per.plaza, per.tag, CAST(per.n AS BIGINT) AS rows_est FROM per JOIN tot USING (plaza) WHERE per.n >= 0.01 * tot.t"""
 
 
+STREAM_DAILY_PLAZA_VISITORS_SQL = """
+SELECT plaza, CAST(ts AS DATE) AS day, CAST(count(DISTINCT tag) AS BIGINT) AS tags FROM toll_txns GROUP BY ALL"""
+
+STREAM_LAST_SEEN_SQL = """
+SELECT l.tag, l.plaza AS last_plaza, l.ts AS last_ts, CAST(c.n AS BIGINT) AS rows
+FROM (SELECT tag, plaza, ts, row_number() OVER (PARTITION BY tag ORDER BY ts DESC, plaza DESC) AS rn
+      FROM toll_txns) l
+JOIN (SELECT tag, count(*) AS n FROM toll_txns GROUP BY tag) c ON c.tag = l.tag
+WHERE l.rn = 1"""
+
+STREAM_ACTUAL_VISITORS_SQL = """
+SELECT plaza, CAST(ts AS DATE) AS day,
+       CAST(count(DISTINCT tag) + max(CASE WHEN tag IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS actual_visitors
+FROM plaza_exits GROUP BY ALL"""
+
+STREAM_PASS_STATE_SQL = """
+SELECT plaza, tag, ts AS pass_ts, discount,
+       CASE discount WHEN '1' THEN 'daily' WHEN '2' THEN 'monthly' WHEN '3' THEN 'local' ELSE 'none' END AS pass
+FROM (SELECT *, row_number() OVER (PARTITION BY plaza, tag ORDER BY ts DESC, discount DESC) AS rn
+      FROM toll_txns WHERE discount <> '0') WHERE rn = 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     return {
@@ -463,4 +485,11 @@ def reference_sql() -> dict[str, str]:
         "candidate_mix": CANDIDATE_MIX_SQL,
         "feature_profile_per_request": FEATURE_PROFILE_PER_REQUEST_SQL,
         "approx_heavy_tags": APPROX_HEAVY_TAGS_EXACT_SQL,
+        "stream_ingest_lines": INGEST_TRANSACTION_LINES_SQL,
+        "stream_daily_plaza_visitors": STREAM_DAILY_PLAZA_VISITORS_SQL,
+        "stream_last_seen": STREAM_LAST_SEEN_SQL,
+        "stream_actual_visitors": STREAM_ACTUAL_VISITORS_SQL,
+        "stream_pass_state": STREAM_PASS_STATE_SQL,
+        "stream_request_labels": VISIT_LABEL_SQL,
+        "stream_feature_refresh": CLASSIFY_VISITS_SQL,
     }

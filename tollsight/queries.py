@@ -15,7 +15,11 @@ from tollsight.operators import approx, evaluation, features, profiling, request
 from tollsight.operators import visits as visits_ops
 from tollsight.plans import feed, jobs
 from tollsight.runtime import new_run_dir
-from tollsight.schemas import FEATURE_COLUMNS, REQUEST_KEY
+from tollsight.schemas import FEATURE_COLUMNS, FEATURE_KEY, REQUEST_KEY, SCORE_COLUMNS
+from tollsight.sources.files import read_by_request
+from tollsight.streaming import jobs as streams
+from tollsight.streaming.sources import stream_table
+from tollsight.streaming.upsert import AppendTable, UpsertTable
 from tollsight.sources.lines import DROP, ingest_lines
 from tollsight.sources.tables import Tables
 
@@ -294,3 +298,65 @@ def candidate_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_profile_per_request(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.feature_profile(build_features(spark, folder))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _run_stream(spark: SparkSession, purpose: str, start) -> str:
+    """Run a streaming job over everything available, then stop; return its folder."""
+    out = new_run_dir(spark, purpose)
+    q = start(out, f"{out}/_checkpoint")
+    q.awaitTermination()
+    return out
+
+
+def stream_ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
+    lines = stream_table(spark, folder, "txn_lines")
+    out = _run_stream(spark, "stream-ingest", lambda o, c: streams.ingest_lines_stream(lines, o, c))
+    return AppendTable(f"{out}/rows").read(spark)
+
+
+def stream_daily_plaza_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    txns = stream_table(spark, folder, "toll_txns")
+    out = _run_stream(spark, "stream-visitors", lambda o, c: streams.daily_plaza_visitors_stream(txns, o, c))
+    return UpsertTable(out, ["plaza", "day"]).current(spark).select("plaza", "day", "tags")
+
+
+def stream_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    txns = stream_table(spark, folder, "toll_txns")
+    out = _run_stream(spark, "stream-last-seen", lambda o, c: streams.last_seen_stream(txns, o, c))
+    return UpsertTable(out, ["tag"]).current(spark).select("tag", "last_plaza", "last_ts", "rows")
+
+
+def stream_actual_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    exits = stream_table(spark, folder, "plaza_exits")
+    out = _run_stream(spark, "stream-exits", lambda o, c: streams.actual_visitors_stream(exits, o, c))
+    return UpsertTable(out, ["plaza", "day"]).current(spark).select("plaza", "day", "actual_visitors")
+
+
+def stream_pass_state(spark: SparkSession, folder: str) -> DataFrame:
+    txns = stream_table(spark, folder, "toll_txns")
+    out = _run_stream(spark, "stream-pass", lambda o, c: streams.pass_state_stream(txns, o, c))
+    return UpsertTable(out, ["plaza", "tag"]).current(spark).select("plaza", "tag", "pass_ts", "discount", "pass")
+
+
+def stream_request_labels(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    txns = stream_table(spark, folder, "toll_txns")
+    out = _run_stream(
+        spark, "stream-labels", lambda o, c: streams.request_labels_stream(txns, t.feature_requests, o, c)
+    )
+    return UpsertTable(out, FEATURE_KEY).current(spark).select(*FEATURE_KEY, "txn_on_input_date")
+
+
+def stream_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    txns = stream_table(spark, folder, "toll_txns")
+    out = _run_stream(
+        spark,
+        "stream-scores",
+        lambda o, c: streams.feature_refresh_stream(txns, t.plaza_distances, t.score_requests, o, c),
+    )
+    saved = read_by_request(spark, f"{out}/scores", jobs._file_schema(SCORE_COLUMNS))
+    return saved.select(*SCORE_COLUMNS)
