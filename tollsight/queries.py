@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollsight.operators import approx, evaluation, features, profiling, requests, scoring, summaries
+from tollsight.operators import approx, evaluation, features, model, profiling, requests, scoring, summaries
 from tollsight.operators import visits as visits_ops
-from tollsight.plans import feed, jobs
+from tollsight.plans import feed, fitted, jobs
 from tollsight.runtime import new_run_dir
 from tollsight.schemas import FEATURE_COLUMNS, FEATURE_KEY, REQUEST_KEY, SCORE_COLUMNS
 from tollsight.sources.files import read_by_request
@@ -360,3 +360,24 @@ def stream_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
     saved = read_by_request(spark, f"{out}/scores", jobs._file_schema(SCORE_COLUMNS))
     return saved.select(*SCORE_COLUMNS)
+
+
+# ---------------------------------------------------------------- model
+
+
+def fit_visit_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-plaza coefficients fitted on the features of every feature request."""
+    return model.fit_per_plaza(build_features(spark, folder))
+
+
+def backtest_fitted_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of per-plaza models on each plaza's last requested dates, fitted
+    on its earlier ones."""
+    t = _t(spark, folder)
+    return fitted.backtest(t.toll_txns, t.feature_requests, t.plaza_distances)
+
+
+def score_with_fitted_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of each plaza's latest requested date under its fitted model."""
+    t = _t(spark, folder)
+    return fitted.score_latest_with_fitted(t.toll_txns, t.feature_requests, t.plaza_distances)
