@@ -215,18 +215,11 @@ def latest_txn_per_tag(txns: DataFrame) -> DataFrame:
     return out.select("tag", "plaza", "ts", "same_state", "discount", "vehicle_class", "txn")
 
 
-def _previous_day(daily: DataFrame, keys: DataFrame) -> DataFrame:
-    """(perf_date, tag, prev_plaza): the tag's last plaza on the day before."""
+def _with_previous_day(profile: DataFrame, daily: DataFrame, keys: DataFrame) -> DataFrame:
+    """Profile rows plus ``prev_plaza``; only the requested days before are read."""
     days = keys.select(F.date_sub("perf_date", 1).alias("day")).distinct()
     on_days = daily.join(sized_broadcast(days), "day", "left_semi")
-    return tag_day_latest(on_days).select(
-        "tag", F.date_add("day", 1).alias("perf_date"), F.col("seen.plaza").alias("prev_plaza")
-    )
-
-
-def _with_previous_day(profile: DataFrame, daily: DataFrame, keys: DataFrame) -> DataFrame:
-    prev = _previous_day(daily, keys)
-    return profile.join(prev, ["perf_date", "tag"], "left")
+    return with_tag_timeline(profile, on_days, previous_day=True)
 
 
 def previous_day_plaza(txns: DataFrame, requests: DataFrame) -> DataFrame:
@@ -271,40 +264,53 @@ def distance_bands(txns: DataFrame, requests: DataFrame, distances: DataFrame) -
     return rows.select(*FEATURE_KEY, "distance", "nearer", "distant")
 
 
-# ---------------------------------------------------------------- last seen
-
+# ---------------------------------------------------------------- tag timeline
 
-def last_seen_for(daily: DataFrame, probes: DataFrame, compat: bool = False) -> DataFrame:
-    """(perf_date, tag, last_plaza, last_ts) for each probe (tag, perf_date).
 
-    An as-of lookup without an inequality join: probe rows are unioned with
-    each tag's daily latest rows and a per-tag window takes the greatest row
-    strictly before the probe's day. A tag's partition holds at most its days
-    plus its probes.
+def with_tag_timeline(
+    rows: DataFrame,
+    daily: DataFrame,
+    previous_day: bool = True,
+    last_seen: bool = False,
+    compat: bool = False,
+) -> DataFrame:
+    """Attach, to rows keyed by (perf_date, tag), what the tag did elsewhere:
+    ``prev_plaza`` (its last plaza on the day before) and/or ``last_plaza`` /
+    ``last_ts`` (its latest passage before the date; with ``compat``, on any
+    other day).
+
+    The rows travel as probes through one per-tag window over the tag's daily
+    latest passages: no inequality join and no join back, and both inputs are
+    already hash-partitioned by tag, so the window adds no shuffle. A tag's
+    window partition holds at most its days plus its probe rows.
     """
     seen = tag_day_latest(daily)
-    marks = probes.select("tag", F.col("perf_date").alias("day")).distinct()
-    u = seen.withColumn("_probe", F.lit(False)).unionByName(
-        marks.withColumn("seen", F.lit(None).cast(seen.schema["seen"].dataType)).withColumn(
-            "_probe", F.lit(True)
-        )
-    )
-    order = F.unix_date("day")
-    before = Window.partitionBy("tag").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    cols = {"_before": F.max("seen").over(before)}
-    if compat:
-        cols["_ever"] = F.max("seen").over(Window.partitionBy("tag"))
-    r = u.withColumns(cols).where("_probe")
-    pick = F.col("_before")
-    if compat:
-        ever_day = calendar_day(F.col("_ever.last_ts"))
-        pick = F.when(ever_day != F.col("day"), F.col("_ever")).otherwise(F.col("_before"))
-    return r.select(
-        F.col("day").alias("perf_date"),
-        "tag",
-        pick["plaza"].alias("last_plaza"),
-        pick["last_ts"].alias("last_ts"),
-    )
+    probes = rows.withColumn("day", F.col("perf_date")).withColumn("_probe", F.lit(True))
+    marks = seen.withColumn("_probe", F.lit(False))
+    u = probes.unionByName(marks, allowMissingColumns=True)
+    by_day = Window.partitionBy("tag").orderBy(F.unix_date("day"))
+    cols = {}
+    if previous_day:
+        cols["_prev"] = F.max("seen").over(by_day.rangeBetween(-1, -1))
+    if last_seen:
+        cols["_before"] = F.max("seen").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+        if compat:
+            cols["_ever"] = F.max("seen").over(Window.partitionBy("tag"))
+    out = u.withColumns(cols).where(F.col("_probe"))
+    keep = [c for c in rows.columns]
+    extra = []
+    if previous_day:
+        extra.append(F.col("_prev.plaza").alias("prev_plaza"))
+    if last_seen:
+        pick = F.col("_before")
+        if compat:
+            ever_day = calendar_day(F.col("_ever.last_ts"))
+            pick = F.when(ever_day != F.col("day"), F.col("_ever")).otherwise(F.col("_before"))
+        extra += [pick["plaza"].alias("last_plaza"), pick["last_ts"].alias("last_ts")]
+    return out.select(*keep, *extra)
+
+
+# ---------------------------------------------------------------- last seen
 
 
 def last_seen(txns: DataFrame, requests: DataFrame, compat: bool = False) -> DataFrame:
@@ -317,18 +323,20 @@ def last_seen(txns: DataFrame, requests: DataFrame, compat: bool = False) -> Dat
     scoped = txns if compat else scan_bounds(txns, keys, by_plaza=False)
     daily = daily_summary(scoped)
     prof = candidate_profile(daily, keys).select(*FEATURE_KEY)
-    ls = last_seen_for(daily, prof, compat)
-    return prof.join(ls, ["perf_date", "tag"], "left").select(*FEATURE_KEY, *LAST_SEEN_COLUMNS)
+    out = with_tag_timeline(prof, daily, previous_day=False, last_seen=True, compat=compat)
+    return out.select(*FEATURE_KEY, *LAST_SEEN_COLUMNS)
 
 
 # ---------------------------------------------------------------- assembly
 
 
-def assemble(daily: DataFrame, keys: DataFrame, distances: DataFrame) -> DataFrame:
+def assemble(daily: DataFrame, keys: DataFrame, distances: DataFrame, with_last_seen: bool = False) -> DataFrame:
     """The labelled model table from a daily summary and request keys.
 
     A candidate's rows are every combination of its distance rows and its
     history same_state values, so (plaza, perf_date, tag) is not unique.
+    With ``with_last_seen`` the last plaza and time before the date are added
+    in the same per-tag window that finds the previous day's plaza.
     """
     prof = candidate_profile(daily, keys)
     base = prof.select(
@@ -340,11 +348,16 @@ def assemble(daily: DataFrame, keys: DataFrame, distances: DataFrame) -> DataFra
         *pass_columns(),
         "history_states",
     )
-    rows = _distance_rows(_with_previous_day(base, daily, keys), distances, keys)
+    if with_last_seen:
+        timeline = with_tag_timeline(base, daily, previous_day=True, last_seen=True)
+    else:
+        timeline = _with_previous_day(base, daily, keys)
+    rows = _distance_rows(timeline, distances, keys)
     rows = rows.withColumn("_s", F.explode_outer("history_states")).withColumn(
         "same_state", F.col("_s.same_state")
     )
-    return rows.select(*FEATURE_COLUMNS)
+    extra = LAST_SEEN_COLUMNS if with_last_seen else []
+    return rows.select(*FEATURE_COLUMNS, *extra)
 
 
 def build_features(txns: DataFrame, requests: DataFrame, distances: DataFrame) -> DataFrame:
@@ -359,7 +372,4 @@ def features_with_last_seen(txns: DataFrame, requests: DataFrame, distances: Dat
     """The feature table plus each candidate's last plaza and time before the date."""
     keys = request_keys(requests)
     daily = daily_summary(scan_bounds(txns, keys, by_plaza=False))
-    feats = assemble(daily, keys, distances)
-    probes = feats.select("perf_date", "tag")
-    ls = last_seen_for(daily, probes)
-    return feats.join(ls, ["perf_date", "tag"], "left").select(*FEATURE_COLUMNS, *LAST_SEEN_COLUMNS)
+    return assemble(daily, keys, distances, with_last_seen=True)
