@@ -433,6 +433,26 @@ FROM (SELECT *, row_number() OVER (PARTITION BY plaza, tag ORDER BY ts DESC, dis
       FROM toll_txns WHERE discount <> '0') WHERE rn = 1"""
 
 
+APPEND_FEED_TO_LOG_SQL = f"""
+WITH parsed AS ({INGEST_TRANSACTION_LINES_SQL})
+SELECT tag, plaza, ts, same_state, discount, vehicle_class, txn FROM toll_txns
+UNION ALL
+(SELECT DISTINCT tag, plaza, ts, same_state, discount, vehicle_class, txn FROM parsed
+ EXCEPT
+ SELECT tag, plaza, ts, same_state, discount, vehicle_class, txn FROM toll_txns)"""
+
+RELOAD_SAVED_SCORES_SQL = SCORE_BASE + "SELECT plaza, perf_date, tag, txn_on_input_date, event FROM cls"
+
+BACKFILL_REQUESTS_CTE = """
+last_day AS (SELECT CAST(max(ts) AS DATE) AS m FROM toll_txns),
+req AS (SELECT p.plaza, CAST(g.d AS DATE) AS perf_date
+        FROM (SELECT DISTINCT plaza FROM toll_txns) p
+        CROSS JOIN (SELECT unnest(generate_series(CAST(m - 29 AS TIMESTAMP), CAST(m AS TIMESTAMP),
+                                                  INTERVAL 1 DAY)) AS d FROM last_day) g)"""
+
+BACKFILL_FEATURES_SQL = _with(BACKFILL_REQUESTS_CTE, FEATURE_CTES) + f"SELECT {FEATURE_SELECT} FROM feat"
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     return {
@@ -485,6 +505,9 @@ def reference_sql() -> dict[str, str]:
         "candidate_mix": CANDIDATE_MIX_SQL,
         "feature_profile_per_request": FEATURE_PROFILE_PER_REQUEST_SQL,
         "approx_heavy_tags": APPROX_HEAVY_TAGS_EXACT_SQL,
+        "append_feed_to_log": APPEND_FEED_TO_LOG_SQL,
+        "reload_saved_scores": RELOAD_SAVED_SCORES_SQL,
+        "backfill_features": BACKFILL_FEATURES_SQL,
         "stream_ingest_lines": INGEST_TRANSACTION_LINES_SQL,
         "stream_daily_plaza_visitors": STREAM_DAILY_PLAZA_VISITORS_SQL,
         "stream_last_seen": STREAM_LAST_SEEN_SQL,
