@@ -102,3 +102,10 @@ def test_text_readers_round_trip(spark, tmp_path):
         ("8001", "8002", 500.0),
         ("8001", "8003", 1000.5),
     ]
+
+
+def test_last_seen_join_equals_fused_window(spark, data_dir):
+    txns, reqs, dist = _tables(spark, data_dir)
+    joined = feat.with_last_seen(feat.build_features(txns, reqs, dist), feat.last_seen(txns, reqs))
+    fused = feat.features_with_last_seen(txns, reqs, dist)
+    assert joined.exceptAll(fused).count() == 0 and fused.exceptAll(joined).count() == 0

@@ -360,6 +360,17 @@ def assemble(daily: DataFrame, keys: DataFrame, distances: DataFrame, with_last_
     return rows.select(*FEATURE_COLUMNS, *extra)
 
 
+def with_last_seen(features: DataFrame, seen: DataFrame) -> DataFrame:
+    """Append ``last_plaza`` and ``last_ts`` from a last-seen table keyed by
+    (perf_date, tag); they stay null without a match.
+
+    ``features_with_last_seen`` computes the same columns without this join,
+    inside the per-tag window that finds the previous day's plaza.
+    """
+    s = seen.select("perf_date", "tag", *LAST_SEEN_COLUMNS).dropDuplicates(["perf_date", "tag"])
+    return features.join(s, ["perf_date", "tag"], "left").select(*features.columns, *LAST_SEEN_COLUMNS)
+
+
 def build_features(txns: DataFrame, requests: DataFrame, distances: DataFrame) -> DataFrame:
     """One row per candidate of each request (times distance and state rows),
     with the label and all fifteen model inputs."""

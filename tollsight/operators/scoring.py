@@ -31,7 +31,7 @@ def probability(z: str = "z"):
     return F.bround(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(z))), 4)
 
 
-def classify(prob: str = "prob", cutoff: str = "cutoff"):
+def event_column(prob: str = "prob", cutoff: str = "cutoff"):
     """1 when the rounded probability is strictly above the cutoff, else 0
     (also for a null probability)."""
     return flag(F.col(prob) > F.col(cutoff))
@@ -43,10 +43,20 @@ def linear_score(features: DataFrame, models: DataFrame) -> DataFrame:
     return features.join(m, REQUEST_KEY).withColumn("z", linear_term())
 
 
+def visit_probability(scored: DataFrame) -> DataFrame:
+    """Adds ``prob`` to rows carrying ``z``."""
+    return scored.withColumn("prob", probability())
+
+
+def classify(scored: DataFrame) -> DataFrame:
+    """Adds ``event`` to rows carrying ``prob`` and their request's ``cutoff``."""
+    return scored.withColumn("event", event_column())
+
+
 def score(features: DataFrame, models: DataFrame) -> DataFrame:
     """Feature rows with z, prob and event under each request's model."""
     s = linear_score(features, models)
-    s = s.withColumn("prob", probability()).withColumn("event", classify())
+    s = classify(visit_probability(s))
     return s.select(*FEATURE_COLUMNS, "z", "prob", "event")
 
 
