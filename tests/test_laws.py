@@ -1,6 +1,7 @@
 """Laws of the feature build and checks of its physical plan."""
 
 import datetime
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -108,4 +109,4 @@ def test_last_seen_join_equals_fused_window(spark, data_dir):
     txns, reqs, dist = _tables(spark, data_dir)
     joined = feat.with_last_seen(feat.build_features(txns, reqs, dist), feat.last_seen(txns, reqs))
     fused = feat.features_with_last_seen(txns, reqs, dist)
-    assert joined.exceptAll(fused).count() == 0 and fused.exceptAll(joined).count() == 0
+    assert Counter(map(tuple, joined.collect())) == Counter(map(tuple, fused.collect()))
