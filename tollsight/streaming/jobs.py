@@ -19,7 +19,7 @@ from tollsight.operators.features import NO_DISCOUNT
 from tollsight.operators.requests import valid_requests
 from tollsight.operators.scoring import score
 from tollsight.operators.visits import request_keys
-from tollsight.plans.feed import _touched_requests
+from tollsight.plans.feed import changed_requests
 from tollsight.plans.jobs import features_for
 from tollsight.runtime import sized_broadcast
 from tollsight.schemas import FEATURE_KEY, REQUEST_KEY, TXN_COLUMNS
@@ -157,27 +157,32 @@ def feature_refresh_stream(
 ) -> StreamingQuery:
     """Keep the saved scores of all valid requests current.
 
-    Each batch is appended to the accumulated log; only the requests the new
-    rows can touch are rebuilt from that log and their folders rewritten.
+    Each batch is appended to the accumulated log. The requests whose score
+    rows change are found on the log restricted to the batch's tags (see
+    ``changed_requests``); only those are rebuilt from the accumulated log
+    and their folders rewritten.
     """
     log = AppendTable(f"{out_dir}/log")
     models = valid_requests(score_requests)
-    keys = request_keys(models)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        before = log.read(spark, before_epoch=epoch)
         added = batch.select(*TXN_COLUMNS)
+        before = log.read(spark, before_epoch=epoch)
         log.write(added, epoch)
-        full = log.read(spark)
+        # Read the batch back from its folder so later steps do not recompute it.
+        added = log.read_epoch(spark, epoch)
         if before is None:
             before = added.limit(0)
-        touched = _touched_requests(keys, before.select(*TXN_COLUMNS), added)
+        changed = changed_requests(before, added, distances, score_requests, None)
+        keys = changed.select(*REQUEST_KEY)
+        if keys.isEmpty():
+            return
+        full = log.read(spark)
         scored = score(
-            features_for(full, touched, distances, with_last_seen=False),
-            models.join(touched, REQUEST_KEY, "left_semi"),
+            features_for(full, keys, distances, with_last_seen=False),
+            models.join(keys, REQUEST_KEY, "left_semi"),
         )
         write_by_request(scored, f"{out_dir}/scores")
 
     return _start(txns.select(*TXN_COLUMNS), handle, checkpoint, output_mode="append", **kw)
-

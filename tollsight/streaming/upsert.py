@@ -63,3 +63,7 @@ class AppendTable:
         if before_epoch is not None:
             df = df.where(F.col(EPOCH) < before_epoch)
         return df.drop(EPOCH)
+
+    def read_epoch(self, spark: SparkSession, epoch_id: int) -> DataFrame:
+        """The rows one micro-batch wrote."""
+        return spark.read.parquet(f"{self.path}/{EPOCH}={epoch_id}")
