@@ -7,7 +7,7 @@ convex, so Newton's method converges to the unique minimum.
 Each Newton iteration is one distributed pass: a grouped aggregation computes,
 per plaza, the gradient (16 sums), the Hessian (136 sums of the symmetric
 16 x 16 matrix), the loss and the row count. Only those per-plaza statistics
-(bounded by the number of plazas, not rows) come back to the driver, where
+(bounded by the number of plazas, not rows) come back to the Spark driver, where
 each plaza's 16 x 16 system is solved; the new coefficients go back to the
 executors as a small broadcast table. Training rows are checkpointed once.
 """
