@@ -284,7 +284,9 @@ def with_tag_timeline(
     already hash-partitioned by tag, so the window adds no shuffle. A tag's
     window partition holds at most its days plus its probe rows.
     """
-    seen = tag_day_latest(daily)
+    # Each daily row offers its latest passage; the window's max picks the
+    # latest across plazas, so no per-day aggregation is needed first.
+    seen = daily.select("tag", "day", latest("last_ts", "plaza").alias("seen"))
     probes = rows.withColumn("day", F.col("perf_date")).withColumn("_probe", F.lit(True))
     marks = seen.withColumn("_probe", F.lit(False))
     u = probes.unionByName(marks, allowMissingColumns=True)
