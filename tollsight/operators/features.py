@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tollsight.functions import as_number, calendar_day, flag, latest
 from tollsight.operators.visits import request_keys, scan_bounds
-from tollsight.runtime import sized_broadcast
+from tollsight.runtime import BROADCAST_ROW_LIMIT, sized_broadcast
 from tollsight.schemas import FEATURE_COLUMNS, FEATURE_KEY, LAST_SEEN_COLUMNS
 
 DENSITY_LOOKBACK_DAYS = 90
@@ -74,6 +74,24 @@ def _requests_at(daily: DataFrame, keys: DataFrame) -> DataFrame:
     return j.drop("_rq_plaza").withColumn("age", F.datediff("perf_date", "day"))
 
 
+def _profile_aggregates(lookback_days: int, recent_days: int) -> list:
+    """Plaza-local aggregates of a candidate's visit rows (with ``age``)."""
+    age = F.col("age")
+    hist = age >= 1
+    window = age.between(1, lookback_days)
+    return [
+        F.max(flag(age == 0)).alias("txn_on_input_date"),
+        F.count_if(window).alias("window_days"),
+        F.max(F.when(window, age)).alias("oldest_window_age"),
+        *[F.max(flag(age == n)).alias(f"prev{n}") for n in range(1, recent_days + 1)],
+        F.coalesce(F.sum(F.when(hist, F.col("trips"))), F.lit(0)).alias("history_trips"),
+        F.max(F.when(hist, F.col("pass_txn"))).alias("last_pass"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(hist, F.col("states"))))).alias(
+            "history_states"
+        ),
+    ]
+
+
 def candidate_profile(
     daily: DataFrame,
     keys: DataFrame,
@@ -87,20 +105,7 @@ def candidate_profile(
     the daily summary.
     """
     v = _requests_at(daily, keys)
-    age = F.col("age")
-    hist = age >= 1
-    window = age.between(1, lookback_days)
-    return v.groupBy(*FEATURE_KEY).agg(
-        F.max(flag(age == 0)).alias("txn_on_input_date"),
-        F.count_if(window).alias("window_days"),
-        F.max(F.when(window, age)).alias("oldest_window_age"),
-        *[F.max(flag(age == n)).alias(f"prev{n}") for n in range(1, recent_days + 1)],
-        F.coalesce(F.sum(F.when(hist, F.col("trips"))), F.lit(0)).alias("history_trips"),
-        F.max(F.when(hist, F.col("pass_txn"))).alias("last_pass"),
-        F.array_distinct(F.flatten(F.collect_set(F.when(hist, F.col("states"))))).alias(
-            "history_states"
-        ),
-    )
+    return v.groupBy(*FEATURE_KEY).agg(*_profile_aggregates(lookback_days, recent_days))
 
 
 def density_columns() -> list:
@@ -215,13 +220,6 @@ def latest_txn_per_tag(txns: DataFrame) -> DataFrame:
     return out.select("tag", "plaza", "ts", "same_state", "discount", "vehicle_class", "txn")
 
 
-def _with_previous_day(profile: DataFrame, daily: DataFrame, keys: DataFrame) -> DataFrame:
-    """Profile rows plus ``prev_plaza``; only the requested days before are read."""
-    days = keys.select(F.date_sub("perf_date", 1).alias("day")).distinct()
-    on_days = daily.join(sized_broadcast(days), "day", "left_semi")
-    return with_tag_timeline(profile, on_days, previous_day=True)
-
-
 def previous_day_plaza(txns: DataFrame, requests: DataFrame) -> DataFrame:
     """The plaza of each candidate's latest passage anywhere on the day before.
 
@@ -229,10 +227,7 @@ def previous_day_plaza(txns: DataFrame, requests: DataFrame) -> DataFrame:
     """
     keys = request_keys(requests)
     daily = daily_summary(scan_bounds(txns, keys, by_plaza=False))
-    prof = candidate_profile(daily, keys)
-    return _with_previous_day(prof.select(*FEATURE_KEY), daily, keys).select(
-        *FEATURE_KEY, "prev_plaza"
-    )
+    return profile_with_timeline(daily, keys).select(*FEATURE_KEY, "prev_plaza")
 
 
 def _distance_rows(with_prev: DataFrame, distances: DataFrame, keys: DataFrame) -> DataFrame:
@@ -259,38 +254,18 @@ def distance_bands(txns: DataFrame, requests: DataFrame, distances: DataFrame) -
     last plaza to the requested plaza; 500 and 1000 set neither."""
     keys = request_keys(requests)
     daily = daily_summary(scan_bounds(txns, keys, by_plaza=False))
-    prof = candidate_profile(daily, keys).select(*FEATURE_KEY)
-    rows = _distance_rows(_with_previous_day(prof, daily, keys), distances, keys)
+    rows = _distance_rows(profile_with_timeline(daily, keys), distances, keys)
     return rows.select(*FEATURE_KEY, "distance", "nearer", "distant")
 
 
 # ---------------------------------------------------------------- tag timeline
 
 
-def with_tag_timeline(
-    rows: DataFrame,
-    daily: DataFrame,
-    previous_day: bool = True,
-    last_seen: bool = False,
-    compat: bool = False,
-) -> DataFrame:
-    """Attach, to rows keyed by (perf_date, tag), what the tag did elsewhere:
-    ``prev_plaza`` (its last plaza on the day before) and/or ``last_plaza`` /
-    ``last_ts`` (its latest passage before the date; with ``compat``, on any
-    other day).
-
-    The rows travel as probes through one per-tag window over the tag's daily
-    latest passages: no inequality join and no join back, and both inputs are
-    already hash-partitioned by tag, so the window adds no shuffle. A tag's
-    window partition holds at most its days plus its probe rows.
-    """
-    # Each daily row offers its latest passage; the window's max picks the
-    # latest across plazas, so no per-day aggregation is needed first.
-    seen = daily.select("tag", "day", latest("last_ts", "plaza").alias("seen"))
-    probes = rows.withColumn("day", F.col("perf_date")).withColumn("_probe", F.lit(True))
-    marks = seen.withColumn("_probe", F.lit(False))
-    u = probes.unionByName(marks, allowMissingColumns=True)
-    by_day = Window.partitionBy("tag").orderBy(F.unix_date("day"))
+def _timeline(u: DataFrame, previous_day: bool, last_seen: bool, compat: bool) -> tuple[DataFrame, list]:
+    """Per-tag window over rows keyed by (tag, perf_date) carrying ``seen``
+    (a daily latest passage, or null for probe rows); returns the rows with the
+    window results and the output columns they give."""
+    by_day = Window.partitionBy("tag").orderBy(F.unix_date("perf_date"))
     cols = {}
     if previous_day:
         cols["_prev"] = F.max("seen").over(by_day.rangeBetween(-1, -1))
@@ -298,8 +273,6 @@ def with_tag_timeline(
         cols["_before"] = F.max("seen").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
         if compat:
             cols["_ever"] = F.max("seen").over(Window.partitionBy("tag"))
-    out = u.withColumns(cols).where(F.col("_probe"))
-    keep = [c for c in rows.columns]
     extra = []
     if previous_day:
         extra.append(F.col("_prev.plaza").alias("prev_plaza"))
@@ -307,9 +280,84 @@ def with_tag_timeline(
         pick = F.col("_before")
         if compat:
             ever_day = calendar_day(F.col("_ever.last_ts"))
-            pick = F.when(ever_day != F.col("day"), F.col("_ever")).otherwise(F.col("_before"))
+            pick = F.when(ever_day != F.col("perf_date"), F.col("_ever")).otherwise(F.col("_before"))
         extra += [pick["plaza"].alias("last_plaza"), pick["last_ts"].alias("last_ts")]
-    return out.select(*keep, *extra)
+    return u.withColumns(cols), extra
+
+
+def with_tag_timeline(
+    rows: DataFrame,
+    daily: DataFrame,
+    previous_day: bool = True,
+    last_seen: bool = False,
+    compat: bool = False,
+) -> DataFrame:
+    """Attach, to rows keyed by (perf_date, tag), what the tag did elsewhere:
+    ``prev_plaza`` (its last plaza on the day before) and/or ``last_plaza`` /
+    ``last_ts`` (its latest passage before the date; with ``compat``, on any
+    other day).
+
+    The rows travel as probes through one per-tag window over the tag's daily
+    latest passages: no inequality join and no join back. A tag's window
+    partition holds at most its days plus its probe rows.
+    """
+    seen = daily.select("tag", F.col("day").alias("perf_date"), latest("last_ts", "plaza").alias("seen"))
+    probes = rows.withColumn("_probe", F.lit(True))
+    u = probes.unionByName(seen.withColumn("_probe", F.lit(False)), allowMissingColumns=True)
+    out, extra = _timeline(u, previous_day, last_seen, compat)
+    return out.where(F.col("_probe")).select(*rows.columns, *extra)
+
+
+def profile_with_timeline(
+    daily: DataFrame,
+    keys: DataFrame,
+    previous_day: bool = True,
+    last_seen: bool = False,
+    compat: bool = False,
+    lookback_days: int = DENSITY_LOOKBACK_DAYS,
+    recent_days: int = RECENT_DAYS,
+) -> DataFrame:
+    """``candidate_profile`` plus the tag's timeline columns (see
+    ``with_tag_timeline``), as one chain over a single read of the daily summary.
+
+    Each daily row is expanded into its roles: one *visit row* per requested
+    date at its plaza on or after its day, and a *mark* (the tag's latest
+    passage that day, for the window). One aggregation consumes both roles and
+    one per-tag window follows; the daily summary is hash-partitioned by tag
+    and every step keeps that partitioning, so nothing after it shuffles and
+    the log is scanned and shuffled once. Without ``last_seen`` only days
+    before a requested date become marks.
+    """
+    empty = F.array().cast("array<date>")
+    by_plaza = keys.groupBy(F.col("plaza").alias("_rq_plaza")).agg(F.collect_set("perf_date").alias("_dates"))
+    if keys.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        by_plaza = F.broadcast(by_plaza)
+    x = daily.join(by_plaza, daily["plaza"] == by_plaza["_rq_plaza"], "left")
+    is_mark = F.lit(True)
+    if not last_seen:
+        following = sized_broadcast(keys.select(F.col("perf_date").alias("_next")).distinct())
+        x = x.join(following, F.date_add(x["day"], 1) == following["_next"], "left")
+        is_mark = F.col("_next").isNotNull()
+    visit_dates = F.filter(F.coalesce(F.col("_dates"), empty), lambda d: d >= F.col("day"))
+    roles = F.concat(F.when(is_mark, F.array(F.lit(None).cast("date"))).otherwise(empty), visit_dates)
+    rows = x.select(*daily.columns, F.explode(roles).alias("_for")).select(
+        "tag",
+        "plaza",
+        "trips",
+        "last_ts",
+        "pass_txn",
+        "states",
+        F.coalesce("_for", "day").alias("perf_date"),
+        F.datediff("_for", "day").alias("age"),
+        F.col("_for").isNull().alias("_mark"),
+    )
+    g = rows.groupBy(*FEATURE_KEY, "_mark").agg(
+        *_profile_aggregates(lookback_days, recent_days),
+        F.max(F.when(F.col("_mark"), latest("last_ts", "plaza"))).alias("seen"),
+    )
+    out, extra = _timeline(g, previous_day, last_seen, compat)
+    profile = [c for c in g.columns if c not in ("_mark", "seen")]
+    return out.where(~F.col("_mark")).select(*profile, *extra)
 
 
 # ---------------------------------------------------------------- last seen
@@ -324,8 +372,7 @@ def last_seen(txns: DataFrame, requests: DataFrame, compat: bool = False) -> Dat
     keys = request_keys(requests)
     scoped = txns if compat else scan_bounds(txns, keys, by_plaza=False)
     daily = daily_summary(scoped)
-    prof = candidate_profile(daily, keys).select(*FEATURE_KEY)
-    out = with_tag_timeline(prof, daily, previous_day=False, last_seen=True, compat=compat)
+    out = profile_with_timeline(daily, keys, previous_day=False, last_seen=True, compat=compat)
     return out.select(*FEATURE_KEY, *LAST_SEEN_COLUMNS)
 
 
@@ -340,8 +387,8 @@ def assemble(daily: DataFrame, keys: DataFrame, distances: DataFrame, with_last_
     With ``with_last_seen`` the last plaza and time before the date are added
     in the same per-tag window that finds the previous day's plaza.
     """
-    prof = candidate_profile(daily, keys)
-    base = prof.select(
+    prof = profile_with_timeline(daily, keys, previous_day=True, last_seen=with_last_seen)
+    timeline = prof.select(
         *FEATURE_KEY,
         "txn_on_input_date",
         *density_columns(),
@@ -349,11 +396,9 @@ def assemble(daily: DataFrame, keys: DataFrame, distances: DataFrame, with_last_
         repeat_trip_column(),
         *pass_columns(),
         "history_states",
+        "prev_plaza",
+        *(LAST_SEEN_COLUMNS if with_last_seen else []),
     )
-    if with_last_seen:
-        timeline = with_tag_timeline(base, daily, previous_day=True, last_seen=True)
-    else:
-        timeline = _with_previous_day(base, daily, keys)
     rows = _distance_rows(timeline, distances, keys)
     rows = rows.withColumn("_s", F.explode_outer("history_states")).withColumn(
         "same_state", F.col("_s.same_state")
