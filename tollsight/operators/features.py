@@ -285,29 +285,6 @@ def _timeline(u: DataFrame, previous_day: bool, last_seen: bool, compat: bool) -
     return u.withColumns(cols), extra
 
 
-def with_tag_timeline(
-    rows: DataFrame,
-    daily: DataFrame,
-    previous_day: bool = True,
-    last_seen: bool = False,
-    compat: bool = False,
-) -> DataFrame:
-    """Attach, to rows keyed by (perf_date, tag), what the tag did elsewhere:
-    ``prev_plaza`` (its last plaza on the day before) and/or ``last_plaza`` /
-    ``last_ts`` (its latest passage before the date; with ``compat``, on any
-    other day).
-
-    The rows travel as probes through one per-tag window over the tag's daily
-    latest passages: no inequality join and no join back. A tag's window
-    partition holds at most its days plus its probe rows.
-    """
-    seen = daily.select("tag", F.col("day").alias("perf_date"), latest("last_ts", "plaza").alias("seen"))
-    probes = rows.withColumn("_probe", F.lit(True))
-    u = probes.unionByName(seen.withColumn("_probe", F.lit(False)), allowMissingColumns=True)
-    out, extra = _timeline(u, previous_day, last_seen, compat)
-    return out.where(F.col("_probe")).select(*rows.columns, *extra)
-
-
 def profile_with_timeline(
     daily: DataFrame,
     keys: DataFrame,
@@ -317,16 +294,20 @@ def profile_with_timeline(
     lookback_days: int = DENSITY_LOOKBACK_DAYS,
     recent_days: int = RECENT_DAYS,
 ) -> DataFrame:
-    """``candidate_profile`` plus the tag's timeline columns (see
-    ``with_tag_timeline``), as one chain over a single read of the daily summary.
+    """``candidate_profile`` plus what the tag did elsewhere: ``prev_plaza`` (its
+    last plaza on the day before) and/or ``last_plaza`` / ``last_ts`` (its latest
+    passage before the date; with ``compat``, on any other day), as one chain
+    over a single read of the daily summary.
 
     Each daily row is expanded into its roles: one *visit row* per requested
     date at its plaza on or after its day, and a *mark* (the tag's latest
     passage that day, for the window). One aggregation consumes both roles and
     one per-tag window follows; the daily summary is hash-partitioned by tag
     and every step keeps that partitioning, so nothing after it shuffles and
-    the log is scanned and shuffled once. Without ``last_seen`` only days
-    before a requested date become marks.
+    the log is scanned and shuffled once. In the window the candidate rows act
+    as probes among the tag's marks, so the as-of lookup needs no inequality
+    join; a tag's window partition holds at most its days plus its candidate
+    rows. Without ``last_seen`` only days before a requested date become marks.
     """
     empty = F.array().cast("array<date>")
     by_plaza = keys.groupBy(F.col("plaza").alias("_rq_plaza")).agg(F.collect_set("perf_date").alias("_dates"))
