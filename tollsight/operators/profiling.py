@@ -7,6 +7,8 @@ so a hot plaza, day or tag is combined before any shuffle.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -211,3 +213,41 @@ def distance_audit(distances: DataFrame, txns: DataFrame) -> DataFrame:
         "from_plaza", "to_plaza", F.lit("missing").alias("problem"), F.lit(0).cast("long").alias("rows")
     )
     return present.unionByName(missing)
+
+
+def tag_plaza_affinity(txns: DataFrame, as_of=None, window_days: int = 90) -> DataFrame:
+    """Per tag and plaza: the share of the tag's trips at the plaza in the last
+    ``window_days`` days up to ``as_of`` and in the window before, and the change.
+
+    A commuter whose share moves from one plaza to another has switched routes.
+    ``as_of`` defaults to the last day of the log. Both windows are pushed into
+    the scan as literal bounds, the log is reduced to (tag, plaza) counts with a
+    map-side combined aggregation, and the tag totals come from a per-tag window
+    over that summary, whose size per tag is bounded by the number of plazas
+    however many rows a hot tag holds. A share is null when the tag has no trip
+    in that window, and 0 when it has trips but none at the plaza.
+    """
+    if as_of is None:
+        as_of = txns.agg(F.max(calendar_day("ts"))).first()[0]
+    if as_of is None:
+        scoped = txns.where(F.lit(False))
+        start = datetime.date(1970, 1, 1)
+    else:
+        start = as_of - datetime.timedelta(days=window_days - 1)
+        prior_start = start - datetime.timedelta(days=window_days)
+        ts = F.col("ts")
+        scoped = txns.where((ts >= F.lit(prior_start)) & (ts < F.lit(as_of + datetime.timedelta(days=1))))
+    day = calendar_day("ts")
+    in_current = day >= F.lit(start)
+    per = scoped.groupBy("tag", "plaza").agg(
+        F.sum(flag(in_current)).cast("long").alias("trips"),
+        F.sum(flag(~in_current)).cast("long").alias("prior_trips"),
+    )
+    by_tag = Window.partitionBy("tag")
+    tot = F.sum("trips").over(by_tag)
+    prior_tot = F.sum("prior_trips").over(by_tag)
+    share = F.when(tot > 0, F.col("trips") / tot)
+    prior_share = F.when(prior_tot > 0, F.col("prior_trips") / prior_tot)
+    return per.select(
+        "tag", "plaza", "trips", share.alias("share"), "prior_trips", prior_share.alias("prior_share")
+    ).withColumn("share_change", F.col("share") - F.col("prior_share"))

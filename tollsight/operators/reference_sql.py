@@ -8,6 +8,8 @@ Spark query with its SQL on small tables.
 
 from __future__ import annotations
 
+from tollsight.schemas import MODEL_INPUTS
+
 # Pattern of a tag that reads as a plain decimal number.
 NUMBER_RE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
@@ -453,6 +455,36 @@ req AS (SELECT p.plaza, CAST(g.d AS DATE) AS perf_date
 BACKFILL_FEATURES_SQL = _with(BACKFILL_REQUESTS_CTE, FEATURE_CTES) + f"SELECT {FEATURE_SELECT} FROM feat"
 
 
+TAG_PLAZA_AFFINITY_SQL = """
+WITH b AS (SELECT max(CAST(ts AS DATE)) AS d FROM toll_txns),
+w AS (SELECT t.tag, t.plaza, CAST(t.ts AS DATE) AS day, b.d FROM toll_txns t, b
+      WHERE CAST(t.ts AS DATE) BETWEEN b.d - 179 AND b.d),
+per AS (SELECT tag, plaza, count(*) FILTER (WHERE day >= d - 89) AS trips,
+               count(*) FILTER (WHERE day < d - 89) AS prior_trips FROM w GROUP BY tag, plaza),
+tot AS (SELECT tag, sum(trips) AS t, sum(prior_trips) AS pt FROM per GROUP BY tag),
+s AS (SELECT p.tag, p.plaza, p.trips, p.prior_trips,
+             CASE WHEN t.t > 0 THEN p.trips / t.t END AS share,
+             CASE WHEN t.pt > 0 THEN p.prior_trips / t.pt END AS prior_share
+      FROM per p JOIN tot t ON t.tag IS NOT DISTINCT FROM p.tag)
+SELECT tag, plaza, CAST(trips AS BIGINT) AS trips, share, CAST(prior_trips AS BIGINT) AS prior_trips,
+       prior_share, share - prior_share AS share_change FROM s"""
+
+_MEANS = ", ".join(f"avg({c}) AS {c}_mean" for c in MODEL_INPUTS)
+_DRIFT = ", ".join(f"a.{c}_mean" for c in MODEL_INPUTS) + ", " + ", ".join(
+    f"a.{c}_mean - b.{c}_mean AS {c}_change" for c in MODEL_INPUTS
+)
+REQUEST_FEATURE_DRIFT_SQL = FEATURE_BASE + f""",
+m AS (SELECT plaza, perf_date, count(*) AS candidates, {_MEANS} FROM feat GROUP BY plaza, perf_date),
+prev AS (SELECT a.plaza, a.perf_date, max(b.perf_date) AS prev_perf_date
+         FROM m a LEFT JOIN m b ON b.plaza = a.plaza AND b.perf_date < a.perf_date
+         GROUP BY a.plaza, a.perf_date)
+SELECT p.plaza, p.perf_date, p.prev_perf_date, CAST(a.candidates AS BIGINT) AS candidates,
+       CAST(a.candidates - b.candidates AS BIGINT) AS candidates_change, {_DRIFT}
+FROM prev p JOIN m a ON a.plaza = p.plaza AND a.perf_date = p.perf_date
+LEFT JOIN m b ON b.plaza = p.plaza AND b.perf_date = p.prev_perf_date"""
+
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     return {
@@ -515,4 +547,6 @@ def reference_sql() -> dict[str, str]:
         "stream_pass_state": STREAM_PASS_STATE_SQL,
         "stream_request_labels": VISIT_LABEL_SQL,
         "stream_feature_refresh": CLASSIFY_VISITS_SQL,
+        "tag_plaza_affinity": TAG_PLAZA_AFFINITY_SQL,
+        "request_feature_drift": REQUEST_FEATURE_DRIFT_SQL,
     }

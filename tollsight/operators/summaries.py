@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollsight.functions import flag
@@ -12,7 +12,7 @@ from tollsight.operators.features import (
     pass_columns,
 )
 from tollsight.operators.visits import request_keys, scan_bounds
-from tollsight.schemas import REQUEST_KEY
+from tollsight.schemas import MODEL_INPUTS, REQUEST_KEY
 
 
 def candidate_mix(txns: DataFrame, requests: DataFrame) -> DataFrame:
@@ -53,3 +53,29 @@ def feature_profile(features: DataFrame) -> DataFrame:
 
 
 
+
+
+def request_feature_drift(features: DataFrame) -> DataFrame:
+    """Per plaza and requested date: candidates and the mean of every model
+    input, with the change of each since the plaza's previous requested date.
+
+    A sudden jump in a mean (say the share of tags seen the day before) flags a
+    shift in traffic or a broken feed before it shows up in the scores. Means
+    are taken per request with one aggregation; the per-plaza window then runs
+    over one row per request, a table as small as the request list. The first
+    requested date of a plaza has no previous date and null changes.
+    """
+    means = features.groupBy(*REQUEST_KEY).agg(
+        F.count(F.lit(1)).alias("candidates"),
+        *[F.avg(c).alias(f"{c}_mean") for c in MODEL_INPUTS],
+    )
+    w = Window.partitionBy("plaza").orderBy("perf_date")
+    changes = [(F.col(f"{c}_mean") - F.lag(f"{c}_mean").over(w)).alias(f"{c}_change") for c in MODEL_INPUTS]
+    return means.select(
+        *REQUEST_KEY,
+        F.lag("perf_date").over(w).alias("prev_perf_date"),
+        "candidates",
+        (F.col("candidates") - F.lag("candidates").over(w)).alias("candidates_change"),
+        *[f"{c}_mean" for c in MODEL_INPUTS],
+        *changes,
+    )

@@ -300,6 +300,14 @@ def feature_profile_per_request(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.feature_profile(build_features(spark, folder))
 
 
+def request_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.request_feature_drift(build_features(spark, folder))
+
+
+def tag_plaza_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.tag_plaza_affinity(_t(spark, folder).toll_txns)
+
+
 # ---------------------------------------------------------------- streaming
 
 
