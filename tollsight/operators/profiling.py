@@ -220,7 +220,8 @@ def tag_plaza_affinity(txns: DataFrame, as_of=None, window_days: int = 90) -> Da
     ``window_days`` days up to ``as_of`` and in the window before, and the change.
 
     A commuter whose share moves from one plaza to another has switched routes.
-    ``as_of`` defaults to the last day of the log. Both windows are pushed into
+    ``as_of`` defaults to the last day of the log, found by one extra pass over
+    the ``ts`` column; scheduled runs pass it and skip that pass. Both windows are pushed into
     the scan as literal bounds, the log is reduced to (tag, plaza) counts with a
     map-side combined aggregation, and the tag totals come from a per-tag window
     over that summary, whose size per tag is bounded by the number of plazas
@@ -228,7 +229,8 @@ def tag_plaza_affinity(txns: DataFrame, as_of=None, window_days: int = 90) -> Da
     in that window, and 0 when it has trips but none at the plaza.
     """
     if as_of is None:
-        as_of = txns.agg(F.max(calendar_day("ts"))).first()[0]
+        last = txns.agg(F.max("ts")).first()[0]
+        as_of = last.date() if last is not None else None
     if as_of is None:
         scoped = txns.where(F.lit(False))
         start = datetime.date(1970, 1, 1)
