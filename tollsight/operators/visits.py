@@ -71,14 +71,22 @@ def visits_as_of(txns: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def visit_history(
-    txns: DataFrame, requests: DataFrame, lookback_days: int | None = None
-) -> DataFrame:
-    """Visits before the requested date; optionally only ages 1..lookback_days."""
-    v = visits_as_of(txns, requests)
+def history(visits: DataFrame, lookback_days: int | None = None) -> DataFrame:
+    """Drop the requested day from point-in-time visits; with ``lookback_days``,
+    keep only ages 1..lookback_days (both bounds inclusive).
+
+    A plain filter on ``age``, so it stays inside the scan's codegen stage.
+    """
     cond = F.col("age") >= 1
     if lookback_days is not None:
         if lookback_days < 1:
             raise ValueError("lookback_days must be a positive integer")
         cond = cond & (F.col("age") <= lookback_days)
-    return v.where(cond)
+    return visits.where(cond)
+
+
+def visit_history(
+    txns: DataFrame, requests: DataFrame, lookback_days: int | None = None
+) -> DataFrame:
+    """Visits before the requested date; optionally only ages 1..lookback_days."""
+    return history(visits_as_of(txns, requests), lookback_days)
