@@ -92,3 +92,13 @@ def test_drift_hand_worked(spark):
     assert second["nearer_change"] == pytest.approx(2 / 3 - 0.5)
     assert second["same_state_change"] == pytest.approx(1 / 3 - 1.0)
     assert other["prev_perf_date"] is None and other["dp_mean"] == 4.0
+
+
+def test_affinity_ignores_row_order_and_partitioning(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    log = spark.read.parquet(f"{data_dir}/odd/toll_txns.parquet")
+    shuffled = log.repartition(7, F.rand(3)).sortWithinPartitions(F.rand(5))
+    a = tag_plaza_affinity(log).collect()
+    b = tag_plaza_affinity(shuffled).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
