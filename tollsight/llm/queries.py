@@ -7,8 +7,12 @@ one row per input row, with digests in place of long contents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tollsight.llm.exact_dedup import exact_duplicates
+from tollsight.llm.mixing import mixed_sizes
 from tollsight.llm.near_dedup import near_duplicates
+from tollsight.llm.quality import CUT, score_quality, train_quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +22,23 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its group of near duplicates and whether it is the one to keep."""
     return near_duplicates(_table(spark, folder, "documents")).drop("row_hash")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the labels of a fifth of them (held_out)."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_quality(docs, _table(spark, folder, "labels"), ~held_out)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"))
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the group of equal texts it belongs to and the document that stays."""
+    found = exact_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document how many of its words a mix of all sources takes."""
+    return mixed_sizes(_table(spark, folder, "documents"))

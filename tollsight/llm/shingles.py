@@ -38,7 +38,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _hash_words(joined: bytes) -> np.ndarray:
+def hash_words(joined: bytes) -> np.ndarray:
     """One hash per word of ``joined``, whose words are separated by single spaces."""
     data = np.frombuffer(joined, dtype=np.uint8)
     starts = np.concatenate(([0], np.flatnonzero(data == 32) + 1))
@@ -49,7 +49,7 @@ def _hash_words(joined: bytes) -> np.ndarray:
 
 
 def _chunk_sets(words: list[bytes], counts: list[int], width: int) -> list[np.ndarray]:
-    hashes = _hash_words(b" ".join(words))
+    hashes = hash_words(b" ".join(words))
     scale = _powers(_STEP, width)
     padded = np.append(hashes, np.zeros(width - 1, dtype=np.uint64))
     rolled = np.zeros(len(hashes), dtype=np.uint64)
