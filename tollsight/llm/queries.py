@@ -6,6 +6,8 @@ one row per input row, with digests in place of long contents.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,13 @@ from tollsight.llm.exact_dedup import exact_duplicates
 from tollsight.llm.mixing import mixed_sizes
 from tollsight.llm.near_dedup import near_duplicates
 from tollsight.llm.quality import CUT, score_quality, train_quality
+from tollsight.llm.token_files import document_tokens, read_token_files, write_token_files
+from tollsight.llm.trie_bpe import decode_ids, encode_texts
+from tollsight.runtime import new_run_dir
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +51,19 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """For every document how many of its words a mix of all sources takes."""
     return mixed_sizes(_table(spark, folder, "documents"))
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's ids lie in freshly written token files, with a checksum of what is read there."""
+    files = new_run_dir(spark, "token-files")
+    write_token_files(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), files)
+    return document_tokens(read_token_files(spark, files))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and digests of every document's token ids and of the text decoded from them."""
+    path = _tokenizer("word_bpe_49k.json")
+    ids = encode_texts(_table(spark, folder, "documents"), path, ["doc_id"])
+    texts = decode_ids(ids, path)
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
