@@ -28,7 +28,7 @@ WIDTH = 5
 # Sets of similarity 0.85 share a bucket with probability 1 - (1 - 0.85**8)**32 = 0.99996.
 BANDS, ROWS = 32, 8
 # Buckets of up to PAIRWISE nodes are searched pair by pair, larger ones in blocks of about BLOCK nodes.
-PAIRWISE, BLOCK = 64, 256
+PAIRWISE, BLOCK = 32, 256
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
