@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollsight.llm.exact_dedup import exact_duplicates
+from tollsight.llm.html_text import extract_main_text
+from tollsight.llm.line_dedup import repeated_lines
 from tollsight.llm.mixing import mixed_sizes
 from tollsight.llm.near_dedup import near_duplicates
 from tollsight.llm.quality import CUT, score_quality, train_quality
+from tollsight.llm.tables import text_hash
 from tollsight.llm.token_files import document_tokens, read_token_files, write_token_files
 from tollsight.llm.trie_bpe import decode_ids, encode_texts
+from tollsight.llm.vector_graph import nearest_neighbours
 from tollsight.runtime import new_run_dir
 
 
@@ -67,3 +71,22 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     texts = decode_ids(ids, path)
     written = F.array_join(F.col("ids").cast("array<string>"), " ")
     return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return extract_main_text(_table(spark, folder, "pages"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_line_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its number of lines and which of them repeat earlier lines of the corpus."""
+    docs = _table(spark, folder, "documents")
+    found = repeated_lines(docs).groupBy("doc_id", "row_hash").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("row_hash"), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    both = rows["doc_id"].eqNullSafe(found["doc_id"]) & (rows["row_hash"] == found["row_hash"])
+    return rows.join(found, both, "left").select(rows["doc_id"], "n_lines", F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"))
