@@ -147,11 +147,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = No
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
     """``docs`` with a score from 0 to 1 for each text; null and empty texts are scored like any other."""
 
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        return pd.Series(np.concatenate([model.scores([t and t.encode() for t in texts[at : at + 1000]]) for at in range(0, len(texts), 1000)] or [[]]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [model.scores(texts.slice(at, 1000).cast(pa.binary()).to_pylist()) for at in range(0, len(texts), 1000)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return docs.withColumn(column, score("text"))
 

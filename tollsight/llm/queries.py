@@ -19,7 +19,7 @@ from tollsight.llm.near_dedup import near_duplicates
 from tollsight.llm.quality import CUT, score_quality, train_quality
 from tollsight.llm.tables import text_hash
 from tollsight.llm.token_files import document_tokens, read_token_files, write_token_files
-from tollsight.llm.trie_bpe import decode_ids, encode_texts
+from tollsight.llm.trie_bpe import encode_texts
 from tollsight.llm.vector_graph import nearest_neighbours
 from tollsight.runtime import new_run_dir
 
@@ -66,9 +66,7 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Length and digests of every document's token ids and of the text decoded from them."""
-    path = _tokenizer("word_bpe_49k.json")
-    ids = encode_texts(_table(spark, folder, "documents"), path, ["doc_id"])
-    texts = decode_ids(ids, path)
+    texts = encode_texts(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), ["doc_id"], decode=True)
     written = F.array_join(F.col("ids").cast("array<string>"), " ")
     return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

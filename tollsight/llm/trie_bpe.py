@@ -13,8 +13,8 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-# Runs of characters between white space whose ids are remembered between batches, about, before memory is given back.
-KEPT_RUNS = 600_000
+# Words, and runs of characters between white space, whose ids are remembered between batches, about, before memory is given back.
+KEPT_RUNS = 250_000
 # Texts worked on together.
 BATCH = 500
 
@@ -60,13 +60,12 @@ class TrieEncoder:
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.pieces = regex.compile(split["pattern"]["Regex"])
         self.letters = byte_letters()
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}
         self.forget()
 
     def forget(self) -> None:
         """Start with an empty trie. Node 0 is the empty prefix; its state has no token."""
         self.runs: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
         self.children: dict[int, int] = {}  # by node * 512 + letter
         self.last, self.begin = [-1], [0]
 
@@ -98,9 +97,10 @@ class TrieEncoder:
             token = tokens.get(prefix[start:])
             if token is not None:
                 before = last[path[start]]
-                fits = follows.get((before, token))
+                pair = before << 32 | token
+                fits = follows.get(pair)
                 if fits is None:
-                    fits = follows[before, token] = before < 0 or self.may_follow(before, token)
+                    fits = follows[pair] = before < 0 or self.may_follow(before, token)
                 if fits:
                     return token, path[start]
         raise ValueError(f"no token for {prefix[-1]!r}")
@@ -128,10 +128,10 @@ class TrieEncoder:
         """Ids of the words of a lower-cased run without white space."""
         ids = []
         for word in self.pieces.findall(run):
-            known = self.words.get(word)
+            known = self.runs.get(word)
             if known is None:
                 tokens = self.add_word(word.encode().decode("latin-1").translate(self.letters))
-                known = self.words[word] = np.array(tokens, dtype=np.int32).tobytes()
+                known = self.runs[word] = np.array(tokens, dtype=np.int32).tobytes()
             ids.append(known)
         return b"".join(ids)
 
@@ -160,7 +160,8 @@ class TrieEncoder:
             self.forget()
             self.runs = known
         for run in sorted(now - self.runs.keys()):
-            self.runs[run] = self._run_ids(run)
+            if run not in self.runs:  # it may have come up as a word of another run
+                self.runs[run] = self._run_ids(run)
         known = self.runs.__getitem__
         return [np.frombuffer(self._rare(t) if i in rare else b"".join(map(known, r)), dtype=np.int32) for i, (t, r) in enumerate(zip(texts, runs))]
 
@@ -175,11 +176,12 @@ def encoder(path: str) -> TrieEncoder:
     return TrieEncoder(path)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, keys: list[str]) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, keys: list[str], decode: bool = False) -> DataFrame:
     """The columns ``keys`` of ``docs`` with ``ids``, the token ids of each whole text.
 
-    ``tokenizer_file`` is a path that every executor can open. A null or blank
-    text has no ids.
+    With ``decode``, also ``decoded``: the text that the ids stand for, as the
+    tokenizer spells it. ``tokenizer_file`` is a path that every executor can open.
+    A null or blank text has no ids.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,22 +192,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, keys: list[str]) -> DataF
                 ids = bpe.encode(part[-1].to_pylist())
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], [*keys, "ids"])
+                texts = [pa.array([bpe.decode(i) for i in ids], pa.string())] if decode else []
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists, *texts], [*keys, "ids", "decoded"][: len(keys) + 1 + decode])
 
     rows = docs.select(*keys, "text")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(encoded, f"{fields}, ids array<int>" if keys else "ids array<int>")
-
-
-def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``encoded`` with ``decoded``, the text of the column ``ids`` as the tokenizer spells it."""
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(tokenizer_file)
-        for batch in batches:
-            at = batch.schema.names.index("ids")
-            texts = [bpe.decode(row.values.to_numpy() if row.is_valid else np.empty(0, np.int32)) for row in batch[at]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
-    return encoded.mapInArrow(decoded, f"{fields}, decoded string")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]] + ["ids array<int>"] + ["decoded string"] * decode
+    return rows.mapInArrow(encoded, ", ".join(fields))
