@@ -24,7 +24,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node of ``edges`` (a, b: comparable ids), root being the least id it reaches.
+    """(node, root) for the nodes of ``edges`` (a, b: comparable ids), root being the least id each reaches.
+
+    A root has no row of its own.
 
     Alternates two steps that keep the components and flatten them towards
     stars, until nothing changes. Each step pre-aggregates by node and joins

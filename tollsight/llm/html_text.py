@@ -115,7 +115,7 @@ def _measure(root: _Node) -> list[_Node]:
     for node in reversed(order):
         chars, tags, links = node.chars, max(node.tags, 1), max(node.link_chars, 1)
         base = log(chars * node.link_chars / max(chars - node.link_chars, 1) + share * chars + e)
-        node.density = chars / tags * log(max(chars / links * tags / max(node.link_tags, 1), 1)) / log(base + e - 1) if chars else 0.0
+        node.density = chars / tags * log(1 + chars / links * tags / max(node.link_tags, 1)) / log(base + e - 1) if chars else 0.0
         own = sum(len("".join(part.split())) for part in node.parts if isinstance(part, str))
         node.total = own + sum(part.density for part in node.parts if isinstance(part, _Node))
     return order

@@ -44,7 +44,6 @@ class TrieEncoder:
             spec = json.load(file)
         self.library = Tokenizer.from_str(json.dumps(spec | {"truncation": None, "padding": None}))
         model, self.suffix = spec["model"], spec["model"]["end_of_word_suffix"]
-        split = spec["pre_tokenizer"]["pretokenizers"][0]
         if model["type"] != "BPE" or not self.suffix or model["dropout"] or spec["decoder"] or spec["post_processor"]:
             raise ValueError(f"{path}: not a byte-pair tokenizer with word ends and plain decoding")
         if len({a + b for a, b in model["merges"]}) != len(model["merges"]):
@@ -58,7 +57,7 @@ class TrieEncoder:
         self.names = {i: t for t, i in vocab.items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.pieces = regex.compile(split["pattern"]["Regex"])
+        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = byte_letters()
         self.follows: dict[int, bool] = {}
         self.forget()

@@ -98,9 +98,11 @@ def build_graph(points: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarr
             graph[batch] = prune(points, batch, np.hstack([met, graph[batch]]), slack)
             offers = np.column_stack([graph[batch].ravel(), np.repeat(batch, DEGREE)])
             offers = offers[offers[:, 0] >= 0]
+            if not len(offers):  # a single point
+                continue
             offers = offers[np.argsort(offers[:, 0], kind="stable")]
             takers, first, count = np.unique(offers[:, 0], return_index=True, return_counts=True)
-            more = np.full((len(takers), count.max(initial=1)), -1)
+            more = np.full((len(takers), count.max()), -1)
             more[np.repeat(np.arange(len(takers)), count), np.arange(len(offers)) - np.repeat(first, count)] = offers[:, 1]
             for part in np.array_split(np.argsort(count), -(-len(takers) // _BATCH)):  # rows of like width together
                 wide = more[part][:, : count[part].max()]
