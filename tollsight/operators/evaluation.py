@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollsight.functions import calendar_day, flag, truncated_ratio
-from tollsight.operators.visits import PUSHED_PLAZA_LIMIT, request_keys
+from tollsight.operators.visits import request_keys
 from tollsight.runtime import sized_broadcast
 from tollsight.schemas import REPORT_COLUMNS, REQUEST_KEY
 
@@ -22,24 +22,32 @@ RATIOS = ["accuracy", "accuracy_compat", "sensitivity", "fpr", "precision", "f1"
 SWEEP_CUTOFFS = [k * 5 / 100 for k in range(1, 20)]
 
 
+def _on_days(ts: str, days: list[datetime.date]) -> Column:
+    """Whether ``ts`` falls on one of the sorted ``days``, as time ranges that a scan can push down."""
+    day = datetime.timedelta(days=1)
+    starts = [d for i, d in enumerate(days) if not i or days[i - 1] + day != d]
+    ends = [d + day for i, d in enumerate(days) if i + 1 == len(days) or days[i + 1] != d + day]
+    midnight = lambda d: F.lit(datetime.datetime.combine(d, datetime.time()))
+    ranges = [(F.col(ts) >= midnight(a)) & (F.col(ts) < midnight(b)) for a, b in zip(starts, ends)]
+    while len(ranges) > 1:  # a balanced tree of ORs, as a chain of thousands is too deep
+        ranges = [ranges[i] | ranges[i + 1] if i + 1 < len(ranges) else ranges[i] for i in range(0, len(ranges), 2)]
+    return ranges[0]
+
+
 def exits_for_requests(exits: DataFrame, requests: DataFrame) -> DataFrame:
     """Exit rows at each request's plaza during its calendar day, with perf_date.
 
-    The requested plazas and the overall time range are pushed into the scan
+    The requested plazas and days are pushed into the scan
     as literal filters; the exact (plaza, day) match is a broadcast equi-join.
     Repeated rows and null tags are kept.
     """
     keys = request_keys(requests)
-    bounds = keys.agg(F.min("perf_date").alias("lo"), F.max("perf_date").alias("hi")).first()
-    if bounds["lo"] is None:
+    days = sorted(r["perf_date"] for r in keys.select("perf_date").distinct().collect())
+    if not days:
         return exits.where(F.lit(False)).withColumn("perf_date", F.lit(None).cast("date"))
-    src = exits.where(
-        (F.col("ts") >= F.lit(datetime.datetime.combine(bounds["lo"], datetime.time())))
-        & (F.col("ts") < F.lit(datetime.datetime.combine(bounds["hi"] + datetime.timedelta(days=1), datetime.time())))
-    )
-    plazas = [r["plaza"] for r in keys.select("plaza").distinct().limit(PUSHED_PLAZA_LIMIT + 1).collect()]
-    if len(plazas) <= PUSHED_PLAZA_LIMIT:
-        src = src.where(F.col("plaza").isin(plazas))
+    src = exits.where(_on_days("ts", days))
+    plazas = [r["plaza"] for r in keys.select("plaza").distinct().collect()]
+    src = src.where(F.col("plaza").isin(plazas))
     rq = sized_broadcast(keys.select(F.col("plaza").alias("_p"), "perf_date"))
     j = src.join(rq, (src["plaza"] == rq["_p"]) & (calendar_day("ts") == rq["perf_date"]))
     return j.select("tag", "plaza", "ts", "perf_date")

@@ -118,5 +118,7 @@ def fit_per_plaza(features: DataFrame, l2: float = L2, max_iterations: int = MAX
             step[p] = _newton_step(row, beta[p], l2)
             if np.max(np.abs(step[p])) < TOLERANCE:
                 active.discard(p)
+    if active:
+        raise RuntimeError(f"no convergence after {max_iterations} iterations: {', '.join(sorted(active))}")
     out = [(p, [float(v) for v in beta[p]], int(best[p][1]), float(best[p][0])) for p in plazas if best[p]]
     return spark.createDataFrame(out, FIT_SCHEMA)

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from tollsight.functions import calendar_day
 from tollsight.runtime import sized_broadcast
 
-# A literal plaza list is pushed into the scan only up to this many plazas.
-PUSHED_PLAZA_LIMIT = 1000
-
 
 def request_keys(requests: DataFrame) -> DataFrame:
     """Distinct (plaza, perf_date) pairs; repeated requests collapse."""
@@ -41,9 +38,8 @@ def scan_bounds(txns: DataFrame, keys: DataFrame, by_plaza: bool = True) -> Data
         return txns.where(F.lit(False))
     out = txns.where(F.col("ts") < F.lit(last + datetime.timedelta(days=1)))
     if by_plaza:
-        plazas = [r["plaza"] for r in keys.select("plaza").distinct().limit(PUSHED_PLAZA_LIMIT + 1).collect()]
-        if len(plazas) <= PUSHED_PLAZA_LIMIT:
-            out = out.where(F.col("plaza").isin(plazas))
+        plazas = [r["plaza"] for r in keys.select("plaza").distinct().collect()]
+        out = out.where(F.col("plaza").isin(plazas))
     return out
 
 

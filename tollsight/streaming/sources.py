@@ -23,11 +23,12 @@ def stream_files(
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream one named table of a table folder (``<folder>/<name>.parquet``).
 
-    A table may be a single file or a folder of files named ``<name>.parquet``.
+    A table may be a single file or a folder of files named ``<name>.parquet``,
+    on any file system that Spark reads.
     """
-    import os
-
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isDirectory():
         return stream_files(spark, path, TABLE_SCHEMAS[name], max_files=max_files)
     return stream_files(spark, folder, TABLE_SCHEMAS[name], pattern=f"{name}.parquet", max_files=max_files)
