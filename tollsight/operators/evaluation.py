@@ -6,14 +6,12 @@ request, so a request with many rows is combined map-side.
 
 from __future__ import annotations
 
-import datetime
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollsight.functions import calendar_day, flag, truncated_ratio
-from tollsight.operators.visits import request_keys
-from tollsight.runtime import sized_broadcast
+from tollsight.operators.visits import on_days, request_keys
+from tollsight.runtime import join_small
 from tollsight.schemas import REPORT_COLUMNS, REQUEST_KEY
 
 COUNTS = ["tn", "tp", "fp", "fn"]
@@ -22,34 +20,22 @@ RATIOS = ["accuracy", "accuracy_compat", "sensitivity", "fpr", "precision", "f1"
 SWEEP_CUTOFFS = [k * 5 / 100 for k in range(1, 20)]
 
 
-def _on_days(ts: str, days: list[datetime.date]) -> Column:
-    """Whether ``ts`` falls on one of the sorted ``days``, as time ranges that a scan can push down."""
-    day = datetime.timedelta(days=1)
-    starts = [d for i, d in enumerate(days) if not i or days[i - 1] + day != d]
-    ends = [d + day for i, d in enumerate(days) if i + 1 == len(days) or days[i + 1] != d + day]
-    midnight = lambda d: F.lit(datetime.datetime.combine(d, datetime.time()))
-    ranges = [(F.col(ts) >= midnight(a)) & (F.col(ts) < midnight(b)) for a, b in zip(starts, ends)]
-    while len(ranges) > 1:  # a balanced tree of ORs, as a chain of thousands is too deep
-        ranges = [ranges[i] | ranges[i + 1] if i + 1 < len(ranges) else ranges[i] for i in range(0, len(ranges), 2)]
-    return ranges[0]
-
-
 def exits_for_requests(exits: DataFrame, requests: DataFrame) -> DataFrame:
     """Exit rows at each request's plaza during its calendar day, with perf_date.
 
     The requested plazas and days are pushed into the scan
-    as literal filters; the exact (plaza, day) match is a broadcast equi-join.
+    as literal filters; the exact (plaza, day) match is a join with the small request table.
     Repeated rows and null tags are kept.
     """
     keys = request_keys(requests)
     days = sorted(r["perf_date"] for r in keys.select("perf_date").distinct().collect())
     if not days:
         return exits.where(F.lit(False)).withColumn("perf_date", F.lit(None).cast("date"))
-    src = exits.where(_on_days("ts", days))
+    src = exits.where(on_days("ts", days))
     plazas = [r["plaza"] for r in keys.select("plaza").distinct().collect()]
     src = src.where(F.col("plaza").isin(plazas))
-    rq = sized_broadcast(keys.select(F.col("plaza").alias("_p"), "perf_date"))
-    j = src.join(rq, (src["plaza"] == rq["_p"]) & (calendar_day("ts") == rq["perf_date"]))
+    rq = keys.select(F.col("plaza").alias("_p"), "perf_date")
+    j = join_small(src, rq, {"plaza": "_p"}, "ts").where(calendar_day("ts") == F.col("perf_date"))
     return j.select("tag", "plaza", "ts", "perf_date")
 
 
@@ -196,12 +182,13 @@ def best_f1_cutoff(scored: DataFrame) -> DataFrame:
     request), never on the rows themselves.
     """
     h = _prob_histogram(scored)
-    totals = h.groupBy(*REQUEST_KEY).agg(F.sum("pos").alias("P"))
-    zero = totals.select(*REQUEST_KEY, F.lit(0.0).alias("prob"), F.lit(0).cast("long").alias("pos"), F.lit(0).cast("long").alias("neg"))
+    h = h.withColumn("P", F.sum("pos").over(Window.partitionBy(*REQUEST_KEY)))
+    # Every request gets 0.0 as a candidate, with no rows of its own unless some have that probability.
+    with_zero = F.inline(F.expr("array(struct(prob, pos, neg), struct(0.0D as prob, 0L as pos, 0L as neg))"))
     cands = (
-        h.where(F.col("prob").isNotNull())
-        .unionByName(zero)
-        .groupBy(*REQUEST_KEY, "prob")
+        h.select(*REQUEST_KEY, "P", with_zero)
+        .where(F.col("prob").isNotNull())
+        .groupBy(*REQUEST_KEY, "P", "prob")
         .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     )
     # Rows with prob strictly above each candidate: a descending running sum
@@ -211,10 +198,11 @@ def best_f1_cutoff(scored: DataFrame) -> DataFrame:
     )
     c = cands.select(
         *REQUEST_KEY,
+        "P",
         F.col("prob").alias("c"),
         (F.sum("pos").over(w) - F.col("pos")).alias("tp"),
         (F.sum("neg").over(w) - F.col("neg")).alias("fp"),
-    ).join(totals, REQUEST_KEY)
+    )
     c = c.withColumn("fn", F.col("P") - F.col("tp"))
     has_pos = F.col("P") > 0
     f1 = (2 * F.col("tp")) / (2 * F.col("tp") + F.col("fp") + F.col("fn"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tollsight.functions import as_number, calendar_day, flag, latest
 from tollsight.operators.visits import request_keys, scan_bounds
-from tollsight.runtime import BROADCAST_ROW_LIMIT, sized_broadcast
+from tollsight.runtime import join_small, sized_broadcast
 from tollsight.schemas import FEATURE_COLUMNS, FEATURE_KEY, LAST_SEEN_COLUMNS
 
 DENSITY_LOOKBACK_DAYS = 90
@@ -69,9 +69,9 @@ def tag_day_latest(daily: DataFrame) -> DataFrame:
 
 def _requests_at(daily: DataFrame, keys: DataFrame) -> DataFrame:
     """Daily rows at each request's plaza dated on or before its date, with age."""
-    rq = sized_broadcast(keys.select(F.col("plaza").alias("_rq_plaza"), "perf_date"))
-    j = daily.join(rq, (daily["plaza"] == rq["_rq_plaza"]) & (daily["day"] <= rq["perf_date"]))
-    return j.drop("_rq_plaza").withColumn("age", F.datediff("perf_date", "day"))
+    rq = keys.select(F.col("plaza").alias("_rq_plaza"), "perf_date")
+    j = join_small(daily, rq, {"plaza": "_rq_plaza"}, "tag").where(F.col("day") <= F.col("perf_date"))
+    return j.withColumn("age", F.datediff("perf_date", "day"))
 
 
 def _profile_aggregates(lookback_days: int, recent_days: int) -> list:
@@ -226,7 +226,7 @@ def previous_day_plaza(txns: DataFrame, requests: DataFrame) -> DataFrame:
     Earlier days are never used; null when it did not travel that day.
     """
     keys = request_keys(requests)
-    daily = daily_summary(scan_bounds(txns, keys, by_plaza=False))
+    daily = daily_summary(scan_bounds(txns, keys, "day before"))
     return profile_with_timeline(daily, keys).select(*FEATURE_KEY, "prev_plaza")
 
 
@@ -238,13 +238,11 @@ def _distance_rows(with_prev: DataFrame, distances: DataFrame, keys: DataFrame)
     broadcast after a size check.
     """
     plazas = keys.select(F.col("plaza").alias("from_plaza")).distinct()
-    d = distances.join(F.broadcast(plazas), "from_plaza", "left_semi")
-    d = sized_broadcast(d.select(F.col("from_plaza").alias("_from"), F.col("to_plaza").alias("_to"), "distance"))
-    j = with_prev.join(
-        d, (with_prev["plaza"] == d["_from"]) & (with_prev["prev_plaza"] == d["_to"]), "left"
-    )
+    d = distances.join(sized_broadcast(plazas), "from_plaza", "left_semi")
+    d = d.select(F.col("from_plaza").alias("_from"), F.col("to_plaza").alias("_to"), "distance")
+    j = join_small(with_prev, d, {"plaza": "_from", "prev_plaza": "_to"}, "tag", "left")
     dist = F.col("distance")
-    return j.drop("_from", "_to").withColumns(
+    return j.withColumns(
         {"nearer": flag(dist < NEAR_LIMIT), "distant": flag(dist > FAR_LIMIT)}
     )
 
@@ -253,7 +251,7 @@ def distance_bands(txns: DataFrame, requests: DataFrame, distances: DataFrame) -
     """nearer = distance < 500, distant = distance > 1000 from the previous day's
     last plaza to the requested plaza; 500 and 1000 set neither."""
     keys = request_keys(requests)
-    daily = daily_summary(scan_bounds(txns, keys, by_plaza=False))
+    daily = daily_summary(scan_bounds(txns, keys, "day before"))
     rows = _distance_rows(profile_with_timeline(daily, keys), distances, keys)
     return rows.select(*FEATURE_KEY, "distance", "nearer", "distant")
 
@@ -311,9 +309,7 @@ def profile_with_timeline(
     """
     empty = F.array().cast("array<date>")
     by_plaza = keys.groupBy(F.col("plaza").alias("_rq_plaza")).agg(F.collect_set("perf_date").alias("_dates"))
-    if keys.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
-        by_plaza = F.broadcast(by_plaza)
-    x = daily.join(by_plaza, daily["plaza"] == by_plaza["_rq_plaza"], "left")
+    x = join_small(daily, by_plaza, {"plaza": "_rq_plaza"}, "tag", "left", size_of=keys)
     is_mark = F.lit(True)
     if not last_seen:
         following = sized_broadcast(keys.select(F.col("perf_date").alias("_next")).distinct())
@@ -351,7 +347,7 @@ def last_seen(txns: DataFrame, requests: DataFrame, compat: bool = False) -> Dat
     requested date itself and so can return a later passage.
     """
     keys = request_keys(requests)
-    scoped = txns if compat else scan_bounds(txns, keys, by_plaza=False)
+    scoped = txns if compat else scan_bounds(txns, keys, "ever")
     daily = daily_summary(scoped)
     out = profile_with_timeline(daily, keys, previous_day=False, last_seen=True, compat=compat)
     return out.select(*FEATURE_KEY, *LAST_SEEN_COLUMNS)
@@ -403,12 +399,12 @@ def build_features(txns: DataFrame, requests: DataFrame, distances: DataFrame) -
     """One row per candidate of each request (times distance and state rows),
     with the label and all fifteen model inputs."""
     keys = request_keys(requests)
-    daily = daily_summary(scan_bounds(txns, keys, by_plaza=False))
+    daily = daily_summary(scan_bounds(txns, keys, "day before"))
     return assemble(daily, keys, distances)
 
 
 def features_with_last_seen(txns: DataFrame, requests: DataFrame, distances: DataFrame) -> DataFrame:
     """The feature table plus each candidate's last plaza and time before the date."""
     keys = request_keys(requests)
-    daily = daily_summary(scan_bounds(txns, keys, by_plaza=False))
+    daily = daily_summary(scan_bounds(txns, keys, "ever"))
     return assemble(daily, keys, distances, with_last_seen=True)

@@ -88,10 +88,9 @@ def fit_per_plaza(features: DataFrame, l2: float = L2, max_iterations: int = MAX
     """Fitted coefficients, rows used and final objective for every plaza whose
     training rows hold both labels."""
     spark = features.sparkSession
-    train = training_rows(features)
+    train = cut_lineage(training_rows(features))
     labels = train.groupBy("plaza").agg(F.min("y").alias("lo"), F.max("y").alias("hi"))
     usable = labels.where((F.col("lo") == 0.0) & (F.col("hi") == 1.0)).select("plaza")
-    train = cut_lineage(train.join(F.broadcast(usable), "plaza", "left_semi"))
     plazas = [r["plaza"] for r in usable.collect()]
     beta = {p: np.zeros(N_COEFFICIENTS) for p in plazas}
     step = {p: None for p in plazas}

@@ -485,6 +485,52 @@ LEFT JOIN m b ON b.plaza = p.plaza AND b.perf_date = p.prev_perf_date"""
 
 
 
+PLAZA_PAIR_TRAVEL_TIME_SQL = """
+WITH p AS (SELECT DISTINCT tag, plaza, ts FROM toll_txns),
+n AS (SELECT plaza, ts, lead(plaza) OVER w AS next_plaza, lead(ts) OVER w AS next_ts
+      FROM p WINDOW w AS (PARTITION BY tag, CAST(ts AS DATE) ORDER BY ts, plaza)),
+j AS (SELECT plaza AS from_plaza, next_plaza AS to_plaza, (epoch_us(next_ts) - epoch_us(ts)) / 1e6 AS s
+      FROM n WHERE plaza <> next_plaza)
+SELECT from_plaza, to_plaza, count(*) AS journeys, min(s) AS min_seconds, avg(s) AS mean_seconds,
+       quantile_disc(s, 0.1) AS p10_seconds, quantile_disc(s, 0.5) AS p50_seconds, quantile_disc(s, 0.9) AS p90_seconds,
+       max(s) AS max_seconds
+FROM j GROUP BY ALL
+"""
+
+IMPOSSIBLE_JOURNEYS_SQL = """
+WITH p AS (SELECT DISTINCT tag, plaza, ts FROM toll_txns),
+n AS (SELECT tag, plaza AS from_plaza, ts AS from_ts, lead(plaza) OVER w AS to_plaza, lead(ts) OVER w AS to_ts
+      FROM p WINDOW w AS (PARTITION BY tag ORDER BY ts, plaza)),
+d AS (SELECT from_plaza, to_plaza, min(distance) AS distance FROM plaza_distances GROUP BY ALL),
+j AS (SELECT *, (epoch_us(to_ts) - epoch_us(from_ts)) / 1e6 AS s FROM n JOIN d USING (from_plaza, to_plaza)
+      WHERE from_plaza <> to_plaza AND distance IS NOT NULL)
+SELECT tag, from_plaza, from_ts, to_plaza, to_ts, distance,
+       CASE WHEN s > 0 THEN CAST(distance AS DOUBLE) * 3600 / s END AS speed_kmh
+FROM j WHERE CAST(distance AS DOUBLE) * 3600 > 150 * s
+"""
+
+RETURN_RATE_BY_ABSENCE_SQL = """
+WITH v AS (SELECT DISTINCT plaza, tag, CAST(ts AS DATE) AS day FROM toll_txns),
+g AS (SELECT plaza, day, lead(day) OVER (PARTITION BY plaza, tag ORDER BY day) AS back FROM v),
+c AS (SELECT plaza, back IS NOT NULL AS returned, unnest(range(1, coalesce(back, (SELECT max(day) FROM v)) - day + 1)) AS absence,
+             coalesce(back, (SELECT max(day) FROM v)) - day AS away FROM g)
+SELECT plaza, CAST(absence AS INT) AS absence, count(*) AS chances,
+       count(*) FILTER (returned AND absence = away) AS returns,
+       count(*) FILTER (returned AND absence = away) / count(*) AS return_rate
+FROM c GROUP BY ALL
+"""
+
+MATCH_EXITS_TO_PASSAGES_SQL = """
+WITH e AS (SELECT DISTINCT plaza, tag, ts FROM plaza_exits),
+c AS (SELECT e.plaza, e.tag, e.ts, (SELECT max(t.ts) FROM toll_txns t WHERE t.plaza = e.plaza AND t.tag = e.tag AND t.ts <= e.ts) AS found FROM e),
+m AS (SELECT *, found IS NOT NULL AND epoch_us(ts) - epoch_us(found) <= 120000000
+             AND row_number() OVER (PARTITION BY plaza, tag, found ORDER BY ts) = 1 AS ok FROM c)
+SELECT plaza, tag, ts AS exit_ts, CASE WHEN ok THEN 'matched' WHEN tag IS NULL THEN 'unread' ELSE 'unlogged' END AS status,
+       CASE WHEN ok THEN found END AS passage_ts, CASE WHEN ok THEN (epoch_us(ts) - epoch_us(found)) / 1e6 END AS delay_seconds
+FROM m
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query whose result SQL can state."""
     return {
@@ -549,4 +595,8 @@ def reference_sql() -> dict[str, str]:
         "stream_feature_refresh": CLASSIFY_VISITS_SQL,
         "tag_plaza_affinity": TAG_PLAZA_AFFINITY_SQL,
         "request_feature_drift": REQUEST_FEATURE_DRIFT_SQL,
+        "plaza_pair_travel_time": PLAZA_PAIR_TRAVEL_TIME_SQL,
+        "impossible_journeys": IMPOSSIBLE_JOURNEYS_SQL,
+        "return_rate_by_absence": RETURN_RATE_BY_ABSENCE_SQL,
+        "match_exits_to_passages": MATCH_EXITS_TO_PASSAGES_SQL,
     }

@@ -64,5 +64,5 @@ def score_requests(txns: DataFrame, requests: DataFrame, distances: DataFrame) -
     """Build features for every valid scoring request and score them in one plan."""
     models = valid_requests(requests)
     keys = request_keys(models)
-    daily = daily_summary(scan_bounds(txns, keys, by_plaza=False))
+    daily = daily_summary(scan_bounds(txns, keys, "day before"))
     return score(assemble(daily, keys, distances), models)

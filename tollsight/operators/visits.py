@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollsight.functions import calendar_day
-from tollsight.runtime import sized_broadcast
+from tollsight.runtime import join_small
 
 
 def request_keys(requests: DataFrame) -> DataFrame:
@@ -26,21 +26,35 @@ def request_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def scan_bounds(txns: DataFrame, keys: DataFrame, by_plaza: bool = True) -> DataFrame:
+def on_days(ts: str, days: list[datetime.date]) -> Column:
+    """Whether ``ts`` falls on one of the sorted ``days``, as time ranges that a scan can push down."""
+    day = datetime.timedelta(days=1)
+    starts = [d for i, d in enumerate(days) if not i or days[i - 1] + day != d]
+    ends = [d + day for i, d in enumerate(days) if i + 1 == len(days) or days[i + 1] != d + day]
+    midnight = lambda d: F.lit(datetime.datetime.combine(d, datetime.time()))
+    ranges = [(F.col(ts) >= midnight(a)) & (F.col(ts) < midnight(b)) for a, b in zip(starts, ends)]
+    while len(ranges) > 1:  # a balanced tree of ORs, as a chain of thousands is too deep
+        ranges = [ranges[i] | ranges[i + 1] if i + 1 < len(ranges) else ranges[i] for i in range(0, len(ranges), 2)]
+    return ranges[0]
+
+
+def scan_bounds(txns: DataFrame, keys: DataFrame, elsewhere: str = "never") -> DataFrame:
     """Restrict the log to what any request can see, as filters the scan can push.
 
-    Rows after the latest requested date never matter; with ``by_plaza``, only
-    requested plazas matter. Both bounds are literals computed from the small
-    request table, so they reach the Parquet reader as pushed filters.
+    Rows after the latest requested date never matter. ``elsewhere`` tells which
+    rows at plazas that aren't requested do: "never", those of the "day before" a
+    requested date, or those of "ever" before. All bounds are literals computed
+    from the small request table, so they reach the Parquet reader.
     """
-    last = keys.agg(F.max("perf_date").alias("d")).first()["d"]
-    if last is None:
+    asked = keys.agg(F.collect_set("plaza").alias("plazas"), F.collect_set("perf_date").alias("days")).first()
+    if not asked["days"]:
         return txns.where(F.lit(False))
-    out = txns.where(F.col("ts") < F.lit(last + datetime.timedelta(days=1)))
-    if by_plaza:
-        plazas = [r["plaza"] for r in keys.select("plaza").distinct().collect()]
-        out = out.where(F.col("plaza").isin(plazas))
-    return out
+    day = datetime.timedelta(days=1)
+    out = txns.where(F.col("ts") < F.lit(max(asked["days"]) + day))
+    if elsewhere == "ever":
+        return out
+    seen = F.col("plaza").isin(asked["plazas"])
+    return out.where(seen | on_days("ts", sorted(d - day for d in asked["days"])) if elsewhere == "day before" else seen)
 
 
 def visits_as_of(txns: DataFrame, requests: DataFrame) -> DataFrame:
@@ -51,9 +65,9 @@ def visits_as_of(txns: DataFrame, requests: DataFrame) -> DataFrame:
     shuffled and a hot plaza causes no skew.
     """
     keys = request_keys(requests)
-    rq = sized_broadcast(keys.select(F.col("plaza").alias("_rq_plaza"), "perf_date"))
+    rq = keys.select(F.col("plaza").alias("_rq_plaza"), "perf_date")
     t = scan_bounds(txns, keys).withColumn("_day", calendar_day("ts"))
-    v = t.join(rq, (t["plaza"] == rq["_rq_plaza"]) & (t["_day"] <= rq["perf_date"]))
+    v = join_small(t, rq, {"plaza": "_rq_plaza"}, "tag").where(F.col("_day") <= F.col("perf_date"))
     return v.select(
         "plaza",
         "perf_date",

@@ -16,6 +16,7 @@ from tollsight.operators.model import fit_per_plaza
 from tollsight.operators.scoring import score
 from tollsight.operators.visits import request_keys
 from tollsight.plans.jobs import features_for
+from tollsight.runtime import cut_lineage, sized_broadcast
 from tollsight.schemas import REQUEST_KEY
 
 HOLDOUT_DATES = 7
@@ -38,15 +39,13 @@ def backtest(
     """Per held-out request: the training cutoff, confusion counts, ratios and AUC."""
     keys = request_keys(feature_requests)
     train_keys, test_keys = split_by_date(keys, holdout_dates)
-    feats = features_for(txns, keys, distances, with_last_seen=False)
-    train = feats.join(F.broadcast(train_keys), REQUEST_KEY, "left_semi")
-    test = feats.join(F.broadcast(test_keys), REQUEST_KEY, "left_semi")
+    feats = cut_lineage(features_for(txns, keys, distances, with_last_seen=False))
+    train = feats.join(sized_broadcast(train_keys), REQUEST_KEY, "left_semi")
+    test = feats.join(sized_broadcast(test_keys), REQUEST_KEY, "left_semi")
     fitted = fit_per_plaza(train)
     # The f1-best cutoff over all of a plaza's training rows.
     train_models = train_keys.join(fitted.select("plaza", "betas"), "plaza").withColumn("cutoff", F.lit(DEFAULT_CUTOFF))
-    # Pool each plaza's training rows under its last training date.
-    pooled = F.max("perf_date").over(Window.partitionBy("plaza"))
-    train_scored = score(train, train_models).withColumn("perf_date", pooled)
+    train_scored = score(train, train_models).withColumn("perf_date", F.lit(None).cast("date"))
     cut = best_f1_cutoff(train_scored).select("plaza", F.coalesce("cutoff", F.lit(DEFAULT_CUTOFF)).alias("cutoff"))
     test_models = test_keys.join(fitted.select("plaza", "betas"), "plaza").join(cut, "plaza")
     scored = score(test, test_models)
@@ -63,8 +62,8 @@ def score_latest_with_fitted(
 ) -> DataFrame:
     """Scores of each plaza's latest requested date under its fitted model."""
     keys = request_keys(feature_requests)
-    feats = features_for(txns, keys, distances, with_last_seen=False)
+    feats = cut_lineage(features_for(txns, keys, distances, with_last_seen=False))
     fitted = fit_per_plaza(feats)
     latest = keys.groupBy("plaza").agg(F.max("perf_date").alias("perf_date"))
     models = latest.join(fitted.select("plaza", "betas"), "plaza").withColumn("cutoff", F.lit(cutoff))
-    return score(feats.join(F.broadcast(latest), REQUEST_KEY, "left_semi"), models)
+    return score(feats.join(sized_broadcast(latest), REQUEST_KEY, "left_semi"), models)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollsight.operators import approx, evaluation, features, model, profiling, requests, scoring, summaries
+from tollsight.operators import approx, evaluation, features, journeys, model, profiling, requests, scoring, summaries
 from tollsight.operators import visits as visits_ops
 from tollsight.plans import feed, fitted, jobs
 from tollsight.runtime import new_run_dir
@@ -308,6 +308,24 @@ def tag_plaza_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.tag_plaza_affinity(_t(spark, folder).toll_txns)
 
 
+def plaza_pair_travel_time(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.plaza_pair_travel_time(_t(spark, folder).toll_txns)
+
+
+def impossible_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return journeys.impossible_journeys(t.toll_txns, t.plaza_distances)
+
+
+def return_rate_by_absence(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.return_rate_by_absence(_t(spark, folder).toll_txns)
+
+
+def match_exits_to_passages(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return journeys.match_exits_to_passages(t.plaza_exits, t.toll_txns)
+
+
 # ---------------------------------------------------------------- streaming
 
 

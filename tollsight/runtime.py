@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows a dimension-like side (requests, distances, dates) may
-# have to be broadcast. Above it the join falls back to a shuffle join, which
-# adaptive query execution can still turn into a broadcast at run time.
+# have to be broadcast.
 BROADCAST_ROW_LIMIT = 200_000
+# Parts that the rows of one key are dealt to where the other side is too large to broadcast.
+SPREAD = 64
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -52,6 +55,31 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     return df
 
 
+def join_small(
+    rows: DataFrame,
+    small: DataFrame,
+    keys: dict[str, str],
+    spread: str,
+    how: str = "inner",
+    size_of: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a dimension-like table on ``keys`` (column of rows: column of small).
+
+    ``small`` is broadcast if it, or ``size_of`` in its place, has at most
+    BROADCAST_ROW_LIMIT rows. Else each of its rows is repeated once per part and
+    both sides are shuffled on the keys and the part, which for ``rows`` is a hash
+    of the column ``spread``: a hot key, or null, is shared by SPREAD tasks. The
+    key columns of ``small`` are dropped.
+    """
+    on = reduce(and_, [rows[a] == small[b] for a, b in keys.items()])
+    measured = small if size_of is None else size_of
+    if measured.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(small), on, how).drop(*keys.values())
+    small = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    part = F.pmod(F.hash(rows[spread]), F.lit(SPREAD))
+    return rows.join(small, on & (part == small["_part"]), how).drop("_part", *keys.values())
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)

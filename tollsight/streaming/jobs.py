@@ -21,7 +21,7 @@ from tollsight.operators.scoring import score
 from tollsight.operators.visits import request_keys
 from tollsight.plans.feed import changed_requests
 from tollsight.plans.jobs import features_for
-from tollsight.runtime import sized_broadcast
+from tollsight.runtime import join_small
 from tollsight.schemas import FEATURE_KEY, REQUEST_KEY, TXN_COLUMNS
 from tollsight.sources.files import write_by_request
 from tollsight.sources.lines import parse_lines
@@ -135,9 +135,9 @@ def request_labels_stream(txns: DataFrame, requests: DataFrame, out_dir: str, ch
     stream-static join; rows dated after a request's date never match it.
     """
     keys = request_keys(requests)
-    rq = sized_broadcast(keys.select(F.col("plaza").alias("_p"), "perf_date"))
+    rq = keys.select(F.col("plaza").alias("_p"), "perf_date")
     t = txns.select("tag", "plaza", calendar_day("ts").alias("day"))
-    v = t.join(rq, (t["plaza"] == rq["_p"]) & (t["day"] <= rq["perf_date"]))
+    v = join_small(t, rq, {"plaza": "_p"}, "tag").where(F.col("day") <= F.col("perf_date"))
     agg = v.groupBy("plaza", "perf_date", "tag").agg(
         F.max(F.when(F.col("day") == F.col("perf_date"), 1).otherwise(0)).alias("txn_on_input_date")
     )
