@@ -30,8 +30,8 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """One document of each group whose word shingles agree to at least 80 percent."""
+    return drop_near_duplicates(docs, 80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tollsight.llm import mixing
 from tollsight.llm.components import connected_components
 from tollsight.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tollsight.llm.html_text import main_text
 from tollsight.llm.line_dedup import drop_repeated_lines, repeated_lines
-from tollsight.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tollsight.llm.near_dedup import band_rows, drop_near_duplicates, near_duplicates
 from tollsight.llm.quality import drop_poor_documents, score_quality, train_quality
 from tollsight.llm.secret_findings import find_candidates, scan_secrets
 from tollsight.llm.token_files import PackedIds, document_tokens, pack_ids, read_token_files, write_token_files
@@ -91,6 +92,18 @@ def test_large_bucket_is_searched_in_blocks(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
 
 
+def test_corpus_keeps_one_of_texts_that_agree_to_80_percent(spark):
+    base = prose(4, 200)
+    changed = lambda n: " ".join(f"new{i}" if i % 20 == 10 and i < 20 * n else w for i, w in enumerate(base))
+    texts = [changed(0), changed(4), changed(5)]
+    agree = [len(shingles(texts[0]) & shingles(t)) / len(shingles(texts[0]) | shingles(t)) for t in texts]
+    assert 0.80 < agree[1] < 0.85 and agree[2] < 0.80
+    for kept, docs in (([0], texts[:2]), ([0, 1], texts[::2])):
+        rows = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+        assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar_texts(spark, rows, "").collect()) == kept
+    assert [band_rows(p) for p in (100, 85, 80)] == [8, 8, 6]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     roots = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

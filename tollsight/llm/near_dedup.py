@@ -25,20 +25,25 @@ from tollsight.llm.shingles import band_keys, shingle_sets
 from tollsight.llm.tables import saved, text_hash, without
 
 WIDTH = 5
-# Sets of similarity 0.85 share a bucket with probability 1 - (1 - 0.85**8)**32 = 0.99996.
-BANDS, ROWS = 32, 8
+# A signature has BANDS bands of up to MOST_ROWS rows; at most MISSED of the pairs just similar enough share no bucket.
+BANDS, MOST_ROWS, MISSED = 32, 8, 1e-4
 # Buckets of up to PAIRWISE nodes are searched pair by pair, larger ones in blocks of about BLOCK nodes.
 PAIRWISE, BLOCK = 32, 256
 
 
-def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_rows(percent: int) -> int:
+    """Rows per band with which sets of this similarity share a bucket; 8 for 85 percent, 6 for 80."""
+    return next((rows for rows in range(MOST_ROWS, 1, -1) if (1 - (percent / 100) ** rows) ** BANDS <= MISSED), 1)
+
+
+def _set_rows(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 1000):
             part = batch.slice(at, 1000)
             sets = shingle_sets(part["text"].cast(pa.binary()).to_pylist(), WIDTH)
             full = [i for i, s in enumerate(sets) if len(s)]
             keys: list = [None] * len(sets)
-            for i, row in zip(full, band_keys([sets[i] for i in full], BANDS, ROWS) if full else ()):
+            for i, row in zip(full, band_keys([sets[i] for i in full], BANDS, rows) if full else ()):
                 keys[i] = row
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], part["row_hash"], pa.array(map(len, sets), pa.int64()), pa.array(map(_name, sets), pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
@@ -154,7 +159,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     repeated. row_hash tells apart rows that repeat a doc_id with another text.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_hash().alias("row_hash"))
-    rows = saved(docs.mapInArrow(_set_rows, "doc_id long, row_hash long, n_shingles long, set_name binary, keys array<long>"), "word-sets")
+    n_rows = band_rows(percent)
+    rows = saved(docs.mapInArrow(lambda batches: _set_rows(batches, n_rows), "doc_id long, row_hash long, n_shingles long, set_name binary, keys array<long>"), "word-sets")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")).alias("first")
     nodes = rows.where("set_name is not null").groupBy("set_name").agg(first, F.first("keys").alias("keys"))
     nodes = saved(nodes.select("set_name", "first.doc_id", "first.row_hash", "keys", F.monotonically_increasing_id().alias("node")), "set-nodes")
