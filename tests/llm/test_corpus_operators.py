@@ -156,6 +156,15 @@ def test_mix_reaches_targets_and_fits_its_rows(spark):
     assert mixing.mix_documents(odd_docs(spark)).count() > 0 and mixing.mixed_sizes(empty(spark)).count() == 0
 
 
+def test_mix_fills_targets_around_a_very_long_document(spark):
+    sizes = [(i, f"s{i // 100}", 1400 if i % 100 == 0 else 5 + i % 20) for i in range(900)]  # half of each source's words
+    docs = spark.createDataFrame([(i, " ".join(prose(i, n)), s) for i, s, n in sizes], "doc_id long, text string, source string")
+    total = {}
+    for r in mixing.mixed_sizes(docs, shards=3).join(docs.select("doc_id", "source"), "doc_id").collect():
+        total.setdefault(r.source, [r.target, 0])[1] += r.taken
+    assert len(total) == 9 and all(0 <= target - taken < 24 for target, taken in total.values())
+
+
 def test_split_quotas_add_up(spark):
     quotas = {"a": 40, "b": 3, None: 17, "z": 0}
     rows = mixing.split_quotas(spark.createDataFrame(list(quotas.items()), "source string, draws long"), 7).collect()

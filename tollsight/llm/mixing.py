@@ -34,9 +34,10 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     low = Window.orderBy(F.col("ceiling") / F.col("weight"), F.col("source").asc_nulls_last())
     up, all_rows = low.rowsBetween(Window.currentRow, Window.unboundedFollowing), low.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     below = F.sum("ceiling").over(low.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("ceiling")
+    # Of sources with equal ceilings per weight, the first in order has the common share: before it, nothing is capped.
     share = (F.sum("source_size").over(all_rows) - below) / F.sum("weight").over(up)
-    free = weighed.withColumn("share", F.greatest(share, F.lit(0.0))).withColumn("free", F.col("ceiling") >= F.col("share") * F.col("weight"))
-    common = F.min(F.when(F.col("free"), F.struct(F.col("ceiling") / F.col("weight"), F.col("share")))).over(all_rows)["share"]
+    free = weighed.withColumn("below", below).withColumn("share", F.greatest(share, F.lit(0.0))).withColumn("free", F.col("ceiling") >= F.col("share") * F.col("weight"))
+    common = F.min(F.when(F.col("free"), F.struct(F.col("ceiling") / F.col("weight"), "below", "share"))).over(all_rows)["share"]
     target = F.when(F.col("free"), common * F.col("weight")).otherwise(F.col("ceiling"))
     return free.select("source", "source_size", F.coalesce(F.least(target, "ceiling"), F.lit(0.0)).alias("target"))
 
@@ -101,14 +102,44 @@ def block_of(seed: int) -> Column:
     return F.pmod(F.xxhash64("doc_id", "row_hash", F.lit(seed)), F.col("blocks"))
 
 
+def _later_documents(dealt: DataFrame, blocks: DataFrame, rooms: DataFrame) -> DataFrame:
+    """(source, doc_id, row_hash, block) of documents behind the edge block that fill its source's ``rooms`` (source, left).
+
+    Numbers of documents by size decide how many of each size are taken, longest
+    first; the first blocks then give theirs. So no task holds a source's documents.
+    """
+    rooms = blocks.where("room <= 0").join(rooms, blocks["source"].eqNullSafe(rooms["source"])).select(blocks["source"], "block", "left")
+    here = dealt["source"].eqNullSafe(rooms["source"]) & (dealt["block"] == rooms["block"]) & (dealt["size"] > 0) & (dealt["size"] <= rooms["left"])
+    docs = dealt.join(rooms, here).select(dealt["source"], dealt["block"], "doc_id", "row_hash", "size", "left")
+    docs = docs.groupBy("source", "block", "doc_id", "row_hash").agg(F.sum("size").alias("size"), F.first("left").alias("left"))
+    docs = saved(docs, "documents-behind-edge")
+
+    counts = saved(docs.groupBy("source", "block", "size").agg(F.count("*").alias("n"), F.first("left").alias("left")), "later-sizes")
+    sizes = counts.groupBy("source", "size").agg(F.sum("n").alias("n"), F.first("left").alias("left"))
+    sizes = sizes.groupBy("source").agg(F.first("left").alias("left"), F.expr("array_sort(collect_list(struct(-size as size, n)))").alias("sizes"))
+    take = """aggregate(sizes, struct(left as room, cast(array() as array<struct<size:bigint,wanted:bigint>>) as taken),
+        (a, s) -> if(-s.size <= a.room, struct(a.room + s.size * least(s.n, floor(a.room / -s.size)) as room,
+            a.taken || array(struct(-s.size as size, least(s.n, floor(a.room / -s.size)) as wanted)) as taken), a)).taken"""
+    wanted = sizes.select("source", F.inline(F.expr(take)))
+
+    shares = counts.join(wanted, counts["source"].eqNullSafe(wanted["source"]) & (counts["size"] == wanted["size"])).select(counts["*"], "wanted")
+    before = F.sum("n").over(Window.partitionBy("source", "size").orderBy("block")) - F.col("n")
+    shares = shares.withColumn("share", F.col("wanted") - before).where("share > 0").select("source", "block", "size", "share")
+    same = docs["source"].eqNullSafe(shares["source"]) & (docs["block"] == shares["block"]) & (docs["size"] == shares["size"])
+    number = F.row_number().over(Window.partitionBy("source", "block", "size").orderBy("row_hash", "doc_id"))
+    return docs.join(shares, same).select(docs["*"], "share").withColumn("number", number).where("number <= share").select("source", "doc_id", "row_hash", "block")
+
+
 def plan_mix(words: DataFrame, shards: int, seed: int = 0) -> MixPlan:
     """Plan the mix from one row per document (doc_id, source, row_hash, size: its words).
 
     Documents are dealt into blocks by a hash, so a source's blocks in order are
     a random permutation of it. A source is drawn whole as often as its target
     allows; the rest is drawn block by block, and of the block that crosses the
-    target the documents that still fit, longest first. Draws are then divided
-    among the shards by ``split_quotas``, each shard getting the next ones in order.
+    target the documents that still fit, longest first. What room is left then goes
+    to documents of the later blocks, again longest first, until none fits. Draws
+    are then divided among the shards by ``split_quotas``, each shard getting the
+    next ones in order.
     """
     sources = source_targets(words.groupBy("source").agg(F.sum("size").alias("source_size")))
     sources = saved(sources.withColumn("blocks", F.greatest(F.lit(LEAST_BLOCKS), F.ceil(F.col("source_size") / BLOCK_WORDS))), "source-targets")
@@ -125,10 +156,16 @@ def plan_mix(words: DataFrame, shards: int, seed: int = 0) -> MixPlan:
     same = last.groupBy("source", "doc_id", "row_hash").agg(F.sum("size").alias("size"), F.first("room").alias("room"))
     longest = F.expr("array_sort(collect_list(struct(-size as size, doc_id, row_hash)))").alias("rows")
     fill = """aggregate(rows, struct(room as room, cast(array() as array<struct<doc_id:bigint,row_hash:bigint>>) as taken),
-        (a, r) -> if(-r.size <= a.room, struct(a.room + r.size as room, a.taken || array(struct(r.doc_id, r.row_hash)) as taken), a)).taken"""
-    fitting = same.groupBy("source").agg(F.first("room").alias("room"), longest).select("source", F.inline(F.expr(fill)))
-
-    each = blocks.withColumn("times", F.col("whole") + (F.col("room") > 0).cast("long")).where("times > 0")
+        (a, r) -> if(-r.size <= a.room, struct(a.room + r.size as room, a.taken || array(struct(r.doc_id, r.row_hash)) as taken), a))"""
+    filled = saved(same.groupBy("source").agg(F.first("room").alias("room"), longest).select("source", F.expr(fill).alias("fill")), "edge-blocks")
+    later = saved(_later_documents(dealt, blocks, filled.select("source", F.col("fill.room").alias("left"))), "later-documents")
+    fitting = filled.select("source", F.inline("fill.taken")).union(later.select("source", "doc_id", "row_hash"))
+
+    # A later block with fitting documents is drawn once more, like the edge block, for these documents alone.
+    reached = later.select(F.col("source").alias("in_source"), F.col("block").alias("in_block")).distinct()
+    blocks = blocks.join(reached, blocks["source"].eqNullSafe(reached["in_source"]) & (blocks["block"] == reached["in_block"]), "left")
+    blocks = blocks.select("source", "block", "whole", "room", (F.col("edge") | F.col("in_block").isNotNull()).alias("edge"))
+    each = blocks.withColumn("times", F.col("whole") + (F.col("edge") | (F.col("room") > 0)).cast("long")).where("times > 0")
     each = each.select("source", "block", "edge", F.explode(F.expr("sequence(1L, times)")).alias("pass"))
     each = saved(each.withColumn("number", F.row_number().over(Window.partitionBy("source").orderBy("pass", "block"))), "draws")
     slices = split_quotas(each.groupBy("source").agg(F.count("*").alias("draws")), shards, seed)
