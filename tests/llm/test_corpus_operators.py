@@ -214,6 +214,15 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p>", "plain", "<div>a < b</div>", "<b>a</b>\n<i>b</i>")] == ["", "", "", "plain", "a < b", "a b"]
 
 
+def test_main_text_inside_misnamed_wrappers():
+    want, bare = main_text(PAGE), PAGE.replace("<article>", "<div>").replace("</article>", "</div>")
+    for wrapper in ('div class="content has-sidebar"', 'div id="page" class="no-comments"', "form method=post", 'div aria-hidden="true"'):
+        for page in (PAGE, bare):
+            wrapped = page.replace("<body>", f"<body><{wrapper}>") + f"</{wrapper.split()[0]}>"
+            assert main_text(wrapped) == want
+    assert main_text("<nav>Home</nav>") == ""
+
+
 def test_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(0)
     points = draw.normal(size=(600, 16)).astype(np.float32)

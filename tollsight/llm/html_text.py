@@ -23,7 +23,7 @@ _BLOCKS = frozenset(
 # Tags that end when one of the same group opens, and the tags behind which they aren't looked for.
 _CLOSES = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _FENCES = frozenset("article aside body blockquote div dl footer form header main nav ol section table td th ul".split())
-# Elements that never hold the article, by tag and by words of their class, id or role.
+# Elements beside the article, by tag and by words of their class, id or role, unless they turn out to hold it.
 _OUTSIDE = frozenset("aside button canvas dialog footer form head menu nav object search select svg".split())
 _OUTSIDE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -35,10 +35,10 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "outside", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: _Node | None) -> None:
-        self.tag, self.parent, self.parts = tag, parent, []
+    def __init__(self, tag: str, parent: _Node | None, outside: bool = False) -> None:
+        self.tag, self.parent, self.parts, self.outside = tag, parent, [], outside
 
 
 def _outside(tag: str, attributes: str, stack: list[_Node]) -> bool:
@@ -52,21 +52,54 @@ def _outside(tag: str, attributes: str, stack: list[_Node]) -> bool:
     return not words.isdisjoint(_OUTSIDE_WORDS) and (tag != "article" or not words.isdisjoint(("comment", "comments", "ad", "promo", "related")))
 
 
+def _nodes(root: _Node) -> list[_Node]:
+    """All nodes, parents before their children."""
+    order = [root]
+    for node in order:
+        order += [part for part in node.parts if isinstance(part, _Node)]
+    return order
+
+
+def _cut_outside(root: _Node) -> _Node:
+    """Cut the elements beside the article.
+
+    Names mislead: a wrapper of the whole page may be called "has-sidebar" or be
+    a form. So an element stays if it holds a main element, the longest article
+    element or most of the page's text; a navigation or the like needs one of the
+    first two. What lies inside it is judged by itself.
+    """
+    order = _nodes(root)
+    if not any(node.outside for node in order):
+        return root
+    for node in reversed(order):
+        node.chars = sum(len("".join(part.split())) if isinstance(part, str) else part.chars for part in node.parts)
+    articles = [node for node in order if node.tag == "article" and not node.outside]
+    for node in [node for node in order if node.tag == "main"] + sorted(articles, key=lambda node: -node.chars)[:1]:
+        while node:
+            node.outside, node = False, node.parent
+    for node in order:
+        if node.outside and node.chars * 2 > root.chars and (node.tag in ("form", "head") or node.tag not in _OUTSIDE):
+            node.outside = False
+    for node in order:
+        node.parts = [part for part in node.parts if isinstance(part, str) or not part.outside]
+    return root
+
+
 def parse_page(html: str) -> _Node:
-    """Tree of a page without its scripts, hidden parts and everything known not to hold the article.
+    """Tree of a page without its scripts, hidden parts and everything else beside the article.
 
     Tags that are never closed end where their parent ends, or where HTML lets
     the next tag end them.
     """
     root = _Node("html", None)
-    stack, at, skipped = [root], 0, 0  # skipped: depth of the stack at which a left-out element began
+    stack, at = [root], 0
     while True:
         found = _TOKEN.search(html, at)
         text = html[at : found.start() if found else len(html)]
-        if text and not skipped:
+        if text:
             stack[-1].parts.append(unescape(text))
         if not found:
-            return root
+            return _cut_outside(root)
         at, tag = found.end(), (found[2] or "").lower()
         if not tag:
             continue
@@ -80,8 +113,7 @@ def parse_page(html: str) -> _Node:
             close = html.find(">", end.end()) if end else -1
             at = close + 1 if close >= 0 else len(html)
         elif tag in _VOID:
-            if not skipped:
-                stack[-1].parts.append(_Node(tag, stack[-1]) if tag in _BLOCKS else " ")
+            stack[-1].parts.append(_Node(tag, stack[-1]) if tag in _BLOCKS else " ")
         elif tag not in ("html", "body"):
             for i in range(len(stack) - 1, 0, -1):
                 if tag in _CLOSES.get(stack[i].tag, ()):
@@ -89,22 +121,14 @@ def parse_page(html: str) -> _Node:
                     break
                 if stack[i].tag in _FENCES:
                     break
-            skipped = skipped if skipped < len(stack) else 0
-            node = _Node(tag, stack[-1])
-            if not skipped and _outside(tag, found[3], stack):
-                skipped = len(stack)
-            if not skipped:
-                stack[-1].parts.append(node)
+            node = _Node(tag, stack[-1], _outside(tag, found[3], stack))
+            stack[-1].parts.append(node)
             stack.append(node)
-        if skipped >= len(stack):
-            skipped = 0
 
 
 def _measure(root: _Node) -> list[_Node]:
     """Count characters, tags and links below every node and set its density; parents come before children."""
-    order = [root]
-    for node in order:
-        order += [part for part in node.parts if isinstance(part, _Node)]
+    order = _nodes(root)
     for node in reversed(order):
         inner = [part for part in node.parts if isinstance(part, _Node)]
         node.chars = sum(len("".join(part.split())) for part in node.parts if isinstance(part, str)) + sum(n.chars for n in inner)
