@@ -245,12 +245,18 @@ def test_repeated_lines(spark):
     line = "one two three four five six seven eight nine"
     texts = [f"{line}\nshort line", f"{line.replace('four', '4')}\nshort line\n  {line}", line + " ten", line.replace("five ", ""), "one two three 4 5 six seven eight nine", None, f"{line.replace('one two', 'two one')}\nkept"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, row_hash string")
-    assert {(r.doc_id, r.line_no) for r in repeated_lines(docs).collect()} == {(1, 0), (1, 2), (2, 0), (3, 0), (4, 0)}
+    assert {(r.doc_id, r.line_no) for r in repeated_lines(docs).collect()} == {(1, 0), (1, 1), (1, 2), (2, 0), (3, 0), (4, 0)}
     left = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
-    assert left == {0: texts[0], 1: "short line", 2: "", 3: "", 4: "", 5: None, 6: texts[6]}
+    assert left == {0: texts[0], 1: "", 2: "", 3: "", 4: "", 5: None, 6: texts[6]}
     assert repeated_lines(empty(spark)).count() == 0 and drop_repeated_lines(odd_docs(spark)).count() == odd_docs(spark).count()
 
 
+def test_short_repeated_lines(spark):
+    texts = ["Menu\n\nShare this page\na b c d e f g h\nÀ propos", "Mend\n\n Menu \nShare this  pagé\nabcdefgh", "Share his page\nShare his pages\n \nÀ propôs\nabcdefg"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.line_no) for r in repeated_lines(docs).collect()} == {(1, 2), (1, 3), (2, 0), (2, 1), (2, 3)}
+
+
 def test_secret_scan_on_unseen_documents(spark):
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()  # made-up credentials
     texts = [" ".join(prose(i, 20)) + (f' password = "{key(i)}" ' if i % 2 else f" checksum of file {key(i)} ") + " ".join(prose(-i, 20)) for i in range(300)]

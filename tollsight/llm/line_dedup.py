@@ -1,4 +1,4 @@
-"""Lines that repeat, exactly or but for one word, across a corpus: found by their deletion neighbourhoods."""
+"""Lines that repeat, exactly or but for one word or character, across a corpus: found by their deletion neighbourhoods."""
 
 from __future__ import annotations
 
@@ -12,31 +12,40 @@ from pyspark.sql import functions as F
 from tollsight.llm.shingles import hash_words, mix
 from tollsight.llm.tables import free_name, saved, text_hash
 
-# Lines of fewer words are always kept, and only lines of at least NEAR_WORDS may differ in a word.
-LEAST_WORDS, NEAR_WORDS = 3, 8
+# Lines of at least so many words may differ in a word; shorter lines of at least so many characters, in a character.
+LEAST_UNITS = 8
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _NONE = np.zeros(1, dtype=np.uint64)
 
 
+def _units(words: list[bytes]) -> list[bytes]:
+    """What a line is compared by: its words, or its characters if it has few words.
+
+    A line feed marks characters, as no word has one; a blank is the mark alone.
+    """
+    if len(words) >= LEAST_UNITS:
+        return words
+    return [b"\n" + c.encode("utf-8", "surrogateescape").strip(b" ") for c in b" ".join(words).decode("utf-8", "surrogateescape")]
+
+
 def _line_names(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """For all lines of at least LEAST_WORDS words: text, line number, number of words, name and four keys.
+    """For all lines that aren't blank: text, line number, number of units, name and four keys.
 
-    The name is a hash of the words. Two lines that differ in one word agree in a
-    key: take the shorter line's number of words; if the difference isn't in the
-    first half of so many words, the first half is equal, else the rest is.
+    The name is a hash of the units. Two lines that differ in one unit agree in a
+    key: take the shorter line's number of units; if the difference isn't in the
+    first half of so many units, the first half is equal, else the rest is.
     """
-    lines = [(i, n, line.split()) for i, text in enumerate(texts) for n, line in enumerate(text.split(b"\n"))]
-    lines = [line for line in lines if len(line[2]) >= LEAST_WORDS]
+    lines = [(i, n, _units(words)) for i, text in enumerate(texts) for n, line in enumerate(text.split(b"\n")) if (words := line.split())]
     if not lines:
         return tuple(np.zeros((0, 4) if i == 4 else 0, np.int64) for i in range(5))
-    text, number, words = zip(*lines)
-    size = np.array([*map(len, words)])
+    text, number, units = zip(*lines)
+    size = np.array([*map(len, units)])
     first = np.cumsum(size) - size
     place = np.arange(size.sum()) - np.repeat(first, size)
     power, back = (np.cumprod(np.append(np.uint64(1), np.full(size.max(), base)), dtype=np.uint64) for base in (_BASE, _BACK))
-    sums = np.append(_NONE, np.cumsum(hash_words(b" ".join(b" ".join(w) for w in words)) * power[place]))
+    sums = np.append(_NONE, np.cumsum(hash_words(b" ".join(b" ".join(u) for u in units)) * power[place]))
     part = lambda begin, end: (sums[first + end] - sums[first + begin]) * back[begin]
     keys = []
     for short in (size, size - 1):
@@ -51,31 +60,33 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
             text, number, size, name, keys = _line_names([t or b"" for t in part["text"].cast(pa.binary()).to_pylist()])
-            halves = pa.array([k if n >= NEAR_WORDS else None for k, n in zip(keys, size)], pa.list_(pa.int64()))
+            halves = pa.array([k if n >= LEAST_UNITS else None for k, n in zip(keys, size)], pa.list_(pa.int64()))
             columns = [part["doc_id"].take(pa.array(text)), part["row_hash"].take(pa.array(text)), pa.array(number, pa.int32()), pa.array(name), halves]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_hash", "line_no", "name", "halves"])
 
 
-def _first_words(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(place, words) of the lines at ``firsts`` (doc_id, row_hash, line_no)."""
+def _first_units(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(place, units) of the lines at ``firsts`` (doc_id, row_hash, line_no)."""
     wanted = firsts.groupBy(F.coalesce("doc_id", F.lit(0)).alias("key_id"), "row_hash").agg(F.collect_set("line_no").alias("wanted"))
     texts = docs.withColumn("key_id", F.coalesce("doc_id", F.lit(0))).join(wanted, ["key_id", "row_hash"])
     lines = texts.select("doc_id", "row_hash", F.explode("wanted").alias("line_no"), F.split("text", "\n").alias("lines"))
     words = F.split(F.trim(F.regexp_replace(F.get("lines", F.col("line_no")), r"[\x20\x09-\x0D]+", " ")), " ")
-    return lines.select(F.struct("doc_id", "row_hash", "line_no").alias("place"), words.alias("words")).dropDuplicates(["place"])
+    lines = lines.select(F.struct("doc_id", "row_hash", "line_no").alias("place"), words.alias("words"))
+    characters = F.transform(F.split(F.array_join("words", " "), ""), lambda c: F.concat(F.lit("\n"), F.trim(c)))
+    return lines.select("place", F.when(F.size("words") >= LEAST_UNITS, F.col("words")).otherwise(characters).alias("units")).dropDuplicates(["place"])
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of all variants of each line with up to one word left out.
+    """Keys of all variants of each line with up to one unit left out.
 
-    A variant has one key by itself and one with the place of the missing word.
-    Lines with a common second key differ in that word; a line that is a whole
-    variant of another lacks one of its words.
+    A variant has one key by itself and one with the place of the missing unit.
+    Lines with a common second key differ in that unit; a line that is a whole
+    variant of another lacks one of its units.
     """
     for batch in batches:
         lines, keys, whole = [], [], []
-        for line, words in zip(batch["line"].to_pylist(), batch["words"]):
-            hashes = hash_words(" ".join(words.as_py()).encode())
+        for line, units in zip(batch["line"].to_pylist(), batch["units"]):
+            hashes = hash_words(" ".join(units.as_py()).encode())
             n = len(hashes)
             place = mix(np.arange(1, n + 1, dtype=np.uint64) * _PLACE) | np.uint64(1)
             before = np.append(_NONE, np.cumsum(hashes * place))
@@ -89,8 +100,8 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["line", "key", "whole"])
 
 
-def _word_distance(a: list[str], b: list[str]) -> bool:
-    """Whether two different lists differ by one word changed, added or left out."""
+def _one_apart(a: list[str], b: list[str]) -> bool:
+    """Whether two different lists differ by one unit changed, added or left out."""
     if abs(len(a) - len(b)) > 1:
         return False
     same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
@@ -100,12 +111,14 @@ def _word_distance(a: list[str], b: list[str]) -> bool:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, row_hash, line_no) of lines in ``docs`` (doc_id, text) that repeat an earlier one.
 
-    Lines are compared as lists of words. Earlier is by doc_id (null first), a
-    hash of the text and the line number. A line repeats another if the words are
-    equal or, for at least NEAR_WORDS words on both sides, if one word is changed,
-    added or left out; the earlier line counts even if it repeats another itself.
+    Lines are compared as lists of words; blank lines never repeat. Earlier is by
+    doc_id (null first), a hash of the text and the line number. A line repeats
+    another if the words are equal or if one unit is changed, added or left out: a
+    word if both lines have at least LEAST_UNITS words, a character if both have
+    fewer words but at least so many characters, single blanks between words
+    included. The earlier line counts even if it repeats another itself.
 
-    Only lines that share half their words with a different line can have a
+    Only lines that share half their units with a different line can have a
     neighbour; only for these are variants made. In a group of equal variants
     every line is compared with the group's earliest only, as all are equally near.
     """
@@ -116,16 +129,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = saved(halves.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high").select("key"), "shared-halves")
     near = saved(halves.join(shared, "key", "left_semi").select("name").distinct(), "near-names")
     near = saved(lines.join(near, "name", "left_semi").groupBy("name").agg(F.min(place).alias("place")), "near-firsts")
-    texts = near.join(_first_words(docs, near.select("place.*")), "place")
+    texts = near.join(_first_units(docs, near.select("place.*")), "place")
     texts = saved(texts.orderBy("place").withColumn("line", F.monotonically_increasing_id()), "near-lines")
 
-    keys = saved(texts.select("line", "words").mapInArrow(_variants, "line long, key long, whole boolean"), "line-variants")
+    keys = saved(texts.select("line", "units").mapInArrow(_variants, "line long, key long, whole boolean"), "line-variants")
     groups = keys.groupBy("key").agg(F.min("line").alias("first"), F.min(F.when(F.col("whole"), F.col("line"))).alias("inner"), F.max("line").alias("last")).where("first < last")
     # A whole variant is near to every line of its group; without one, only keys that hold the place say that lines are near.
     pairs = keys.join(groups, "key").select("line", F.explode(F.array("first", "inner")).alias("other")).where("other < line").distinct()
-    right = texts.select(F.col("line").alias("other"), F.col("words").alias("other_words"))
-    is_near = F.udf(_word_distance, "boolean", useArrow=True)
-    confirmed = pairs.join(texts, "line").join(right, "other").where(is_near("words", "other_words")).select("name").distinct()
+    right = texts.select(F.col("line").alias("other"), F.col("units").alias("other_units"))
+    is_near = F.udf(_one_apart, "boolean", useArrow=True)
+    confirmed = pairs.join(texts, "line").join(right, "other").where(is_near("units", "other_units")).select("name").distinct()
 
     firsts = lines.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     firsts = firsts.join(confirmed.withColumn("near", F.lit(True)), "name", "left").where("copies > 1 or near").select("name", "first", "near")
