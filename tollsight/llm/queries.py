@@ -16,6 +16,7 @@ from tollsight.llm.html_text import extract_main_text
 from tollsight.llm.line_dedup import repeated_lines
 from tollsight.llm.mixing import mixed_sizes
 from tollsight.llm.near_dedup import near_duplicates
+from tollsight.llm.phrases import collocations
 from tollsight.llm.quality import CUT, score_quality, train_quality
 from tollsight.llm.tables import text_hash
 from tollsight.llm.token_files import document_tokens, read_token_files, write_token_files
@@ -88,3 +89,8 @@ def repeated_line_numbers(spark: SparkSession, folder: str) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("row_hash"), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
     both = rows["doc_id"].eqNullSafe(found["doc_id"]) & (rows["row_hash"] == found["row_hash"])
     return rows.join(found, both, "left").select(rows["doc_id"], "n_lines", F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))

@@ -38,3 +38,15 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     left = docs.withColumns(dict(zip(keys, values(text_hash()))))
     right = dropped.select(*(v.alias(k) for k, v in zip(keys, values(F.col("row_hash")))))
     return left.join(right, keys, "left_anti").dropDuplicates(keys).select(*(left[c] for c in docs.columns))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], large: Column) -> DataFrame:
+    """``rows`` joined to ``groups``, which has one row for each combination of ``keys``.
+
+    ``large`` tells which groups may have a great share of all rows; the caller knows
+    that there are a few thousand at most. They are broadcast, so that their rows
+    stay spread over all tasks. Groups of null keys are not joined.
+    """
+    some = F.broadcast(groups.where(large))
+    others = rows.join(F.broadcast(groups.where(large).select(*keys)), keys, "left_anti")
+    return rows.join(some, keys).unionByName(others.join(groups.where(~large), keys))
