@@ -16,6 +16,7 @@ from tollsight.llm.html_text import extract_main_text
 from tollsight.llm.line_dedup import repeated_lines
 from tollsight.llm.mixing import mixed_sizes
 from tollsight.llm.near_dedup import near_duplicates
+from tollsight.llm.passages import repeated_spans
 from tollsight.llm.phrases import collocations
 from tollsight.llm.quality import CUT, score_quality, train_quality
 from tollsight.llm.tables import text_hash
@@ -94,3 +95,10 @@ def repeated_line_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return collocations(_table(spark, folder, "documents"))
+
+
+def repeated_passage_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document how much of it repeats elsewhere, and a digest of the rest."""
+    found = repeated_spans(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["begin"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
