@@ -30,11 +30,13 @@ from tollsight.llm.tables import join_groups, saved
 LEAST, LONGEST, BEST = 10, 3, 2000
 # One document in so many is in the sample.
 SAMPLE = 8
-# Bytes of text that are counted in one go.
-CHUNK = 1 << 21
+# Bytes of text that are hashed in one go, and phrases that are counted in one go.
+CHUNK, WAITING = 1 << 19, 1 << 21
 # Capital letters as small ones, blanks as spaces, and whatever ends a piece as line feeds.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 _STEP = np.uint64(0xA0761D6478BD642F)
+# The bits of a hash that give way to the number of words.
+_WORDS = np.uint64(15)
 
 
 class _Chunk(NamedTuple):
@@ -87,13 +89,20 @@ def _phrases(chunk: _Chunk, longest: int) -> Iterator[tuple[np.ndarray, np.ndarr
 
 
 def _hash_counts(texts: DataFrame, longest: int, least: int, proposed: Broadcast | None = None, before: Broadcast | None = None) -> DataFrame:
-    """(words, hash) of phrases counted at least ``least`` times.
+    """(hash) of phrases counted at least ``least`` times; the lowest bits of a hash are its phrase's number of words.
 
     Counts those whose parts are all ``proposed``, but not those whose parts were
     already proposed ``before``; without a proposal, all.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+
+        def rows() -> pa.RecordBatch:
+            found, times = np.unique(np.concatenate(waiting or [np.zeros(0, np.uint64)]), return_counts=True)
+            waiting.clear()
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["hash", "n"])
+
         for chunk in _chunks(batches):
             part_now = part_before = None
             for n, (hashes, there, _) in enumerate(_phrases(chunk, longest), 1):
@@ -101,14 +110,16 @@ def _hash_counts(texts: DataFrame, longest: int, least: int, proposed: Broadcast
                     there &= part_now[:-1] & part_now[1:]
                 if before is not None:
                     there = there & ~(part_before[:-1] & part_before[1:]) if n > 1 else np.zeros_like(there)
-                found, times = np.unique(hashes[there], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), n, np.int32)), pa.array(found.view(np.int64)), pa.array(times)], ["words", "hash", "n"])
+                waiting.append(hashes[there] & ~_WORDS | np.uint64(n))
                 if n < longest:
                     part_now = None if proposed is None else known(proposed, hashes)
                     part_before = None if before is None else known(before, hashes)
+            if sum(map(len, waiting)) >= WAITING:
+                yield rows()
+        yield rows()
 
-    counts = texts.mapInArrow(counted, "words int, hash long, n long").groupBy("words", "hash").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= least).select("words", "hash")
+    counts = texts.mapInArrow(counted, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= least).select("hash")
 
 
 def _text_counts(texts: DataFrame, longest: int, frequent: Broadcast) -> DataFrame:
@@ -139,17 +150,17 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     """(lang, phrase, words, n): all phrases of 1 to ``longest`` words that stand at least ``least`` times in ``docs`` (text, lang).
 
     Also one row per language with an empty phrase and the number of all its words.
+    ``longest`` is 15 at most.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     context = docs.sparkSession.sparkContext
-    shorter = f"words < {longest}"
     sample = _hash_counts(texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0), longest - 1, max(2, least // (2 * SAMPLE)))
-    proposed, before = context.broadcast(hash_filter(sample.select("hash"))), None
+    proposed, before = context.broadcast(hash_filter(sample)), None
     frequent = np.zeros_like(proposed.value)
     while True:
         found = saved(_hash_counts(texts, longest, least, proposed, before), "frequent-phrases")
-        frequent |= hash_filter(found.select("hash"))
-        more = proposed.value | hash_filter(found.where(shorter).select("hash"))
+        frequent |= hash_filter(found)
+        more = proposed.value | hash_filter(found.where(F.expr(f"hash & {_WORDS}") < longest))
         if (more == proposed.value).all():
             break
         proposed, before = context.broadcast(more), proposed
