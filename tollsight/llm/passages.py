@@ -125,6 +125,18 @@ def _scanned(docs: DataFrame, widths: list[int], open_runs: Broadcast | None, le
     return docs.mapInArrow(scanned, _RUNS)
 
 
+def _shared(runs: DataFrame) -> DataFrame:
+    """``runs`` without nearly all of those whose core no other has, so that few rows need a shuffle."""
+    cores = runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    bits = runs.sparkSession.sparkContext.broadcast(hash_filter(cores))
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(known(bits, batch["core"].to_numpy().view(np.uint64))))
+
+    return runs.mapInArrow(shared, runs.schema)
+
+
 def repeated_windows(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """(doc_id, row_hash, first, last): runs of byte positions in ``docs`` (doc_id, text) at which repeated strings of ``least`` bytes start.
 
@@ -137,6 +149,7 @@ def repeated_windows(docs: DataFrame, least: int = LEAST) -> DataFrame:
     while True:
         runs = saved(_scanned(docs, widths, open_runs and context.broadcast(open_runs[0]), least, anchor), "window-runs")
         every = runs.count()
+        runs = _shared(runs)
         kinds = saved(runs.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("run").alias("run")), "window-kinds")
         repeated = kinds.where("n > 1").drop("run")
         found.append(join_groups(runs, repeated, ["core", "whole"], F.col("n") * 1000 > every).select("doc_id", "row_hash", "first", "last"))
