@@ -125,14 +125,10 @@ def _scanned(docs: DataFrame, widths: list[int], open_runs: Broadcast | None, le
     return docs.mapInArrow(scanned, _RUNS)
 
 
-def _shared(runs: DataFrame) -> DataFrame:
-    """``runs`` without nearly all of those whose core no other has, so that few rows need a shuffle."""
-    cores = runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    bits = runs.sparkSession.sparkContext.broadcast(hash_filter(cores))
-
+def _with_shared_core(runs: DataFrame, cores: Broadcast) -> DataFrame:
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(known(bits, batch["core"].to_numpy().view(np.uint64))))
+            yield batch.filter(pa.array(known(cores, batch["core"].to_numpy().view(np.uint64))))
 
     return runs.mapInArrow(shared, runs.schema)
 
@@ -147,18 +143,27 @@ def repeated_windows(docs: DataFrame, least: int = LEAST) -> DataFrame:
     context, anchor = docs.sparkSession.sparkContext, max(1, least // ANCHOR_SHARE)
     widths, open_runs, found = [least - anchor + 1], None, []
     while True:
-        runs = saved(_scanned(docs, widths, open_runs and context.broadcast(open_runs[0]), least, anchor), "window-runs")
+        runs = saved(_scanned(docs, widths, open_runs, least, anchor), "window-runs")
         every = runs.count()
-        runs = _shared(runs)
+        # Nearly all runs whose core no other has leave before anything but the core is shuffled.
+        cores = context.broadcast(hash_filter(runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")))
+        runs = _with_shared_core(runs, cores)
         kinds = saved(runs.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("run").alias("run")), "window-kinds")
         repeated = kinds.where("n > 1").drop("run")
-        found.append(join_groups(runs, repeated, ["core", "whole"], F.col("n") * 1000 > every).select("doc_id", "row_hash", "first", "last"))
+        windows = join_groups(runs, repeated, ["core", "whole"], F.col("n") * 1000 > every)
+        found.append(saved(windows.select("doc_id", "row_hash", "first", "last"), "repeated-windows"))
+        cores.destroy()
         if widths[-1] == 1:
-            return saved(reduce(DataFrame.union, found).distinct(), "repeated-windows")
+            if open_runs:
+                open_runs.destroy()
+            return reduce(DataFrame.union, found).distinct()
         # Of equal runs one goes on: it stands for all when others look for a part of it.
         unlike = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
         undecided = hash_filter(join_groups(kinds, unlike, ["core"], F.col("kinds") * 1000 > every).select("run"))
-        open_runs = [undecided | open_runs[0] if open_runs else undecided]
+        if open_runs:
+            undecided |= open_runs.value
+            open_runs.destroy()
+        open_runs = context.broadcast(undecided)
         widths.append(-(-widths[-1] // PARTS))
 
 

@@ -163,6 +163,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
         more = proposed.value | hash_filter(found.where(F.expr(f"hash & {_WORDS}") < longest))
         if (more == proposed.value).all():
             break
+        if before:
+            before.destroy()
         proposed, before = context.broadcast(more), proposed
     counts = saved(_text_counts(texts, longest, context.broadcast(frequent)), "phrase-counts")
     return counts.where((F.col("n") >= least) | (F.col("words") == 0))
