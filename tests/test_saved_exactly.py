@@ -7,7 +7,7 @@ import pytest
 from tollsight.operators.evaluation import exits_for_requests
 from tollsight.operators.model import fit_per_plaza
 from tollsight.plans import jobs
-from tollsight.sources.files import read_by_request, read_request_lines, write_by_request, write_empty_requests
+from tollsight.sources.files import exit_predicates, read_by_request, read_request_lines, write_by_request, write_empty_requests
 from tollsight.streaming.sources import stream_table
 
 DAY = datetime.date(2025, 5, 1)
@@ -22,6 +22,25 @@ def test_text_and_microseconds_survive(spark, tmp_path):
     assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
 
 
+def test_any_text_survives(spark, tmp_path):
+    """Null markers, line breaks, quotes, codes and blanks, as tags and as plazas; made up for the test."""
+    odd = ["\\N", "a\nb", "a\r\nb", '"', 'a"b,c', "%", "%25", "%0A", "%250A", "", " ", "\\", "\\n", "é/=:", "#x"]
+    df = spark.createDataFrame([(t, 1, p, DAY) for t in [*odd, None] for p in odd], "tag string, prob int, plaza string, perf_date date")
+    write_by_request(df, str(tmp_path))
+    write_empty_requests(df, str(tmp_path), df.where("plaza = ''"), df.where("plaza != ''"))
+    back = read_by_request(spark, str(tmp_path), df.select("tag", "prob").schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.where("plaza != ''").collect()))
+
+
+def test_exit_predicates_name_days_and_plazas(spark):
+    day = lambda n: datetime.date(2025, 4, n)
+    requests = spark.createDataFrame([("8001", day(30)), ("8'2", day(30)), ("8001", day(30)), ("8001", day(2)), (None, day(3))], "plaza string, perf_date date")
+    assert exit_predicates(requests, "gate", "at") == [
+        "at >= TIMESTAMP '2025-04-02 00:00:00' AND at < TIMESTAMP '2025-04-03 00:00:00' AND gate IN ('8001')",
+        "at >= TIMESTAMP '2025-04-30 00:00:00' AND at < TIMESTAMP '2025-05-01 00:00:00' AND gate IN ('8''2', '8001')",
+    ]
+
+
 def test_request_without_rows_loses_its_old_ones(spark, tmp_path):
     old = spark.createDataFrame([("T1", "8001", DAY), ("T2", "80/02", DAY)], "tag string, plaza string, perf_date date")
     write_by_request(old, str(tmp_path))

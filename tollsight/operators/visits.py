@@ -31,8 +31,8 @@ def on_days(ts: str, days: list[datetime.date]) -> Column:
     day = datetime.timedelta(days=1)
     starts = [d for i, d in enumerate(days) if not i or days[i - 1] + day != d]
     ends = [d + day for i, d in enumerate(days) if i + 1 == len(days) or days[i + 1] != d + day]
-    midnight = lambda d: F.lit(datetime.datetime.combine(d, datetime.time()))
-    ranges = [(F.col(ts) >= midnight(a)) & (F.col(ts) < midnight(b)) for a, b in zip(starts, ends)]
+    # Dates, as a time literal would be a moment in the session's time zone.
+    ranges = [(F.col(ts) >= F.lit(a)) & (F.col(ts) < F.lit(b)) for a, b in zip(starts, ends)]
     while len(ranges) > 1:  # a balanced tree of ORs, as a chain of thousands is too deep
         ranges = [ranges[i] | ranges[i + 1] if i + 1 < len(ranges) else ranges[i] for i in range(0, len(ranges), 2)]
     return ranges[0]
