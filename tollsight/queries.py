@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollsight.operators import approx, evaluation, features, journeys, model, profiling, requests, scoring, summaries
+from tollsight.operators import approx, companions, evaluation, features, journeys, model, profiling, requests, scoring, shifts, summaries
+from tollsight.operators import distances as roads
 from tollsight.operators import visits as visits_ops
-from tollsight.plans import feed, fitted, jobs
+from tollsight.plans import feed, fitted, forecast, jobs, summary
 from tollsight.runtime import new_run_dir
 from tollsight.schemas import FEATURE_COLUMNS, FEATURE_KEY, REQUEST_KEY, SCORE_COLUMNS
 from tollsight.sources.files import read_by_request
@@ -242,6 +243,23 @@ def requests_affected_by_feed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def keep_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored summary of visits after it took in the feed."""
+    t = _t(spark, folder)
+    path, log_dir = new_run_dir(spark, "summary"), new_run_dir(spark, "log")
+    summary.write_summary(t.toll_txns, path)
+    kept = summary.keep_summary(spark, t.toll_txns, log_dir, t.txn_lines, "txn_lines", path)
+    states = F.transform(F.sort_array("states"), lambda s: s["same_state"])
+    return kept.select("plaza", "tag", "day", "trips", "last_ts", states.alias("same_states"), F.col("pass_txn.discount").alias("last_discount"))
+
+
+def forecast_next_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Who will probably pass each modelled plaza on the day after the feed."""
+    t = _t(spark, folder)
+    log_dir, out = new_run_dir(spark, "log"), new_run_dir(spark, "forecast")
+    return forecast.forecast_next_day(spark, t.toll_txns, log_dir, t.txn_lines, "txn_lines", t.score_requests, t.plaza_distances, out)
+
+
 # ---------------------------------------------------------------- profiles
 
 
@@ -326,6 +344,23 @@ def match_exits_to_passages(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.match_exits_to_passages(t.plaza_exits, t.toll_txns)
 
 
+def complete_distances(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return roads.complete_distances(t.plaza_distances, t.toll_txns)
+
+
+def frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return companions.frequent_routes(_t(spark, folder).toll_txns)
+
+
+def vehicles_travelling_together(spark: SparkSession, folder: str) -> DataFrame:
+    return companions.vehicles_travelling_together(_t(spark, folder).toll_txns)
+
+
+def plaza_traffic_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.plaza_traffic_shifts(_t(spark, folder).toll_txns)
+
+
 # ---------------------------------------------------------------- streaming
 
 
