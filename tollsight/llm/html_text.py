@@ -32,6 +32,8 @@ _OUTSIDE_WORDS = frozenset(
     signup skip social sponsor sponsored subscribe taboola toolbar widget""".split()
 )
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Elements that hold parts of an article, not things beside it, whatever they are called.
+_PARTS = frozenset("a article b blockquote caption code dd dt em figcaption h1 h2 h3 h4 h5 h6 i li mark p pre q span strong td th time tr".split())
 
 
 class _Node:
@@ -49,7 +51,7 @@ def _outside(tag: str, attributes: str, stack: list[_Node]) -> bool:
     if tag in ("html", "body", "main") or not attributes:
         return False
     words = {w.lower() for value in _NAMES.findall(attributes) for w in _WORD.findall(value)}
-    return not words.isdisjoint(_OUTSIDE_WORDS) and (tag != "article" or not words.isdisjoint(("comment", "comments", "ad", "promo", "related")))
+    return not words.isdisjoint(("comment", "comments", "ad", "promo", "related") if tag == "article" else () if tag in _PARTS else _OUTSIDE_WORDS)
 
 
 def _nodes(root: _Node) -> list[_Node]:
@@ -145,22 +147,36 @@ def _measure(root: _Node) -> list[_Node]:
     return order
 
 
+def _mostly_links(chars: int, link_chars: int) -> bool:
+    return link_chars * 2 >= chars > 0
+
+
 def _main_nodes(root: _Node) -> list[_Node]:
     """The subtrees with the article.
 
-    The node with the largest sum of child densities is its core. The lowest
-    density on the way from there up to the body is the threshold: branches beside
-    that way that are at least as dense, and mostly no links, belong to it too.
+    The node with the largest sum of child densities is its core. From there the
+    article reaches up to its article or main element or, without one, as long as a
+    parent adds text that isn't mostly links; all of it is taken but for lists of
+    links beside the core. The lowest density on the way from the core up to the body
+    is the threshold for what lies around: branches at least as dense, and mostly no
+    links, belong to the article too.
     """
     core = max(_measure(root), key=lambda node: node.total)
     path = [core]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(node.density for node in path)
+    marked = [i for i, node in enumerate(path) if node.tag in ("article", "main")]
+    top = marked[0] if marked else 0
+    while not marked and top + 2 < len(path) and not _mostly_links(path[top + 1].chars - path[top].chars, path[top + 1].link_chars - path[top].link_chars):
+        top += 1
+    for node in () if marked else path[1 : top + 1]:
+        node.parts = [part for part in node.parts if isinstance(part, str) or part in path or part.tag in _PARTS or not _mostly_links(part.chars, part.link_chars)]
+
     chosen, todo = [], [root]
     while todo:
         node = todo.pop()
-        if node is core or node not in path and node.density >= threshold and node.chars > node.link_chars * 2:
+        if node is path[top] or node not in path and node.density >= threshold and node.chars > node.link_chars * 2:
             chosen.append(node)
         elif node in path:
             todo += [part for part in reversed(node.parts) if isinstance(part, _Node)]
@@ -196,7 +212,11 @@ def main_text(html: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """One row per row of ``pages`` (page_id, url, html): page_id, url, text, n_chars."""
+    """One row per row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
+
+    A null or empty page has an empty text; repeated rows stay repeated, and other
+    columns are left out.
+    """
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
