@@ -17,16 +17,15 @@ def shortest_routes(roads: DataFrame) -> DataFrame:
     Each round lengthens only the routes that the last one improved by one road, so
     the work falls quickly; it ends when no route gets shorter.
     """
-    best = better = cut_lineage(roads)
     onward = roads.toDF("via", "to_plaza", "further")
-    while True:
-        longer = better.withColumnRenamed("to_plaza", "via").join(onward, "via")
-        longer = longer.groupBy(*PAIR).agg(F.min(F.col("distance") + F.col("further")).alias("found"))
-        known = best.withColumnRenamed("distance", "known")
-        better = cut_lineage(longer.join(known, PAIR, "left").where("known is null or found < known").select(*PAIR, F.col("found").alias("distance")))
-        if better.isEmpty():
-            return best
-        best = cut_lineage(best.unionByName(better).groupBy(*PAIR).agg(F.min("distance").alias("distance")))
+    best = cut_lineage(roads.withColumn("better", F.lit(True)))
+    while not best.where("better").isEmpty():
+        longer = best.where("better").withColumnRenamed("to_plaza", "via").join(onward, "via")
+        longer = longer.select(*PAIR, (F.col("distance") + F.col("further")).alias("distance"), F.lit(None).cast("double").alias("before"))
+        every = best.select(*PAIR, "distance", F.col("distance").alias("before")).unionByName(longer)
+        least = every.groupBy(*PAIR).agg(F.min("distance").alias("distance"), F.min("before").alias("before"))
+        best = cut_lineage(least.select(*PAIR, "distance", F.expr("before is null or distance < before").alias("better")))
+    return best.drop("better")
 
 
 def complete_distances(distances: DataFrame, txns: DataFrame) -> DataFrame:
