@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollsight.llm.shingles import hash_words, mix
+from tollsight.llm.substrings import hash_filter, known
 from tollsight.llm.tables import free_name, saved, text_hash
 
 # Lines of at least so many words may differ in a word; shorter lines of at least so many characters, in a character.
@@ -30,8 +31,8 @@ def _units(words: list[bytes]) -> list[bytes]:
     return [b"\n" + c.encode("utf-8", "surrogateescape").strip(b" ") for c in b" ".join(words).decode("utf-8", "surrogateescape")]
 
 
-def _line_names(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """For all lines that aren't blank: text, line number, number of units, name and four keys.
+def _line_names(texts: list[bytes]) -> tuple:
+    """For all lines that aren't blank: text, line number, units, name and four keys.
 
     The name is a hash of the units. Two lines that differ in one unit agree in a
     key: take the shorter line's number of units; if the difference isn't in the
@@ -39,7 +40,7 @@ def _line_names(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """
     lines = [(i, n, _units(words)) for i, text in enumerate(texts) for n, line in enumerate(text.split(b"\n")) if (words := line.split())]
     if not lines:
-        return tuple(np.zeros((0, 4) if i == 4 else 0, np.int64) for i in range(5))
+        return *np.zeros((2, 0), np.int64), [], np.zeros(0, np.int64), np.zeros((0, 4), np.int64)
     text, number, units = zip(*lines)
     size = np.array([*map(len, units)])
     first = np.cumsum(size) - size
@@ -52,28 +53,63 @@ def _line_names(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         half = short // 2
         keys += [part(np.zeros_like(half), half) + mix(short.astype(np.uint64) * _PLACE), part(size - short + half, size) + mix(short.astype(np.uint64) * _BASE)]
     name = mix(part(np.zeros_like(size), size) + size.astype(np.uint64))
-    return np.array(text), np.array(number), size, name.view(np.int64), mix(np.column_stack(keys)).view(np.int64)
+    return np.array(text), np.array(number), units, name.view(np.int64), mix(np.column_stack(keys)).view(np.int64)
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.slice(at, 500)
-            text, number, size, name, keys = _line_names([t or b"" for t in part["text"].cast(pa.binary()).to_pylist()])
-            halves = pa.array([k if n >= LEAST_UNITS else None for k, n in zip(keys, size)], pa.list_(pa.int64()))
+            text, number, units, name, keys = _line_names([t or b"" for t in part["text"].cast(pa.binary()).to_pylist()])
+            halves = pa.array([k if len(u) >= LEAST_UNITS else None for k, u in zip(keys, units)], pa.list_(pa.int64()))
             columns = [part["doc_id"].take(pa.array(text)), part["row_hash"].take(pa.array(text)), pa.array(number, pa.int32()), pa.array(name), halves]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_hash", "line_no", "name", "halves"])
 
 
-def _first_units(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(place, units) of the lines at ``firsts`` (doc_id, row_hash, line_no)."""
-    wanted = firsts.groupBy(F.coalesce("doc_id", F.lit(0)).alias("key_id"), "row_hash").agg(F.collect_set("line_no").alias("wanted"))
-    texts = docs.withColumn("key_id", F.coalesce("doc_id", F.lit(0))).join(wanted, ["key_id", "row_hash"])
-    lines = texts.select("doc_id", "row_hash", F.explode("wanted").alias("line_no"), F.split("text", "\n").alias("lines"))
-    words = F.split(F.trim(F.regexp_replace(F.get("lines", F.col("line_no")), r"[\x20\x09-\x0D]+", " ")), " ")
-    lines = lines.select(F.struct("doc_id", "row_hash", "line_no").alias("place"), words.alias("words"))
-    characters = F.transform(F.split(F.array_join("words", " "), ""), lambda c: F.concat(F.lit("\n"), F.trim(c)))
-    return lines.select("place", F.when(F.size("words") >= LEAST_UNITS, F.col("words")).otherwise(characters).alias("units")).dropDuplicates(["place"])
+def _half_shared(lines: DataFrame) -> DataFrame:
+    """(name) of the ``lines`` that share half their units with a different one, and by chance of some others."""
+    halves = lines.where("halves is not null").select("name", F.explode("halves").alias("key"))
+    shared = halves.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high").select("key")
+    bits = lines.sparkSession.sparkContext.broadcast(hash_filter(shared))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["halves"].flatten().to_numpy().view(np.uint64).reshape(-1, 4)
+            yield batch.select(["name"]).filter(pa.array(known(bits, keys).any(axis=1)))
+
+    return lines.where("halves is not null").select("name", "halves").mapInArrow(near, "name long")
+
+
+def _first_lines(docs: DataFrame, names: DataFrame) -> DataFrame:
+    """(name, place, units) of the first line of each of ``names``, read anew from the texts instead of shuffling them."""
+    bits = docs.sparkSession.sparkContext.broadcast(hash_filter(names))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                text, number, units, name, _ = _line_names([t or b"" for t in part["text"].cast(pa.binary()).to_pylist()])
+                long = np.array([len(u) >= LEAST_UNITS for u in units], dtype=bool)
+                some = np.flatnonzero(long & known(bits, name.view(np.uint64)))
+                of = part.select(["doc_id", "row_hash"]).take(pa.array(text[some]))
+                spelled = pa.array([[u.decode() for u in units[i]] for i in some], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([*of.columns, pa.array(number[some], pa.int32()), pa.array(name[some]), spelled], ["doc_id", "row_hash", "line_no", "name", "units"])
+
+    rows = docs.mapInArrow(found, "doc_id long, row_hash long, line_no int, name long, units array<string>")
+    first = F.min(F.struct(F.struct("doc_id", "row_hash", "line_no").alias("place"), "units")).alias("first")
+    return rows.groupBy("name").agg(first).select("name", "first.*")
+
+
+def _met(variants: DataFrame) -> DataFrame:
+    """``variants`` without nearly all of those whose key no other has."""
+    keys = variants.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    bits = variants.sparkSession.sparkContext.broadcast(hash_filter(keys))
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(known(bits, batch["key"].to_numpy().view(np.uint64))))
+
+    return variants.mapInArrow(met, variants.schema)
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,14 +161,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("row_hash"), "text")
     lines = saved(docs.mapInArrow(_line_rows, "doc_id long, row_hash long, line_no int, name long, halves array<long>"), "lines")
     place = F.struct("doc_id", "row_hash", "line_no").alias("place")
-    halves = lines.where("halves is not null").select(F.explode("halves").alias("key"), "name")
-    shared = saved(halves.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high").select("key"), "shared-halves")
-    near = saved(halves.join(shared, "key", "left_semi").select("name").distinct(), "near-names")
-    near = saved(lines.join(near, "name", "left_semi").groupBy("name").agg(F.min(place).alias("place")), "near-firsts")
-    texts = near.join(_first_units(docs, near.select("place.*")), "place")
+    texts = _first_lines(docs, _half_shared(lines))
     texts = saved(texts.orderBy("place").withColumn("line", F.monotonically_increasing_id()), "near-lines")
 
     keys = saved(texts.select("line", "units").mapInArrow(_variants, "line long, key long, whole boolean"), "line-variants")
+    keys = saved(_met(keys), "met-variants")
     groups = keys.groupBy("key").agg(F.min("line").alias("first"), F.min(F.when(F.col("whole"), F.col("line"))).alias("inner"), F.max("line").alias("last")).where("first < last")
     # A whole variant is near to every line of its group; without one, only keys that hold the place say that lines are near.
     pairs = keys.join(groups, "key").select("line", F.explode(F.array("first", "inner")).alias("other")).where("other < line").distinct()
