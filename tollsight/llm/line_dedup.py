@@ -67,7 +67,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _half_shared(lines: DataFrame) -> DataFrame:
-    """(name) of the ``lines`` that share half their units with a different one, and by chance of some others."""
+    """(name, place) of the first of equal ``lines``, where they share half their units with different ones; by chance, of some others."""
     halves = lines.where("halves is not null").select("name", F.explode("halves").alias("key"))
     shared = halves.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low < high").select("key")
     bits = lines.sparkSession.sparkContext.broadcast(hash_filter(shared))
@@ -75,19 +75,22 @@ def _half_shared(lines: DataFrame) -> DataFrame:
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["halves"].flatten().to_numpy().view(np.uint64).reshape(-1, 4)
-            yield batch.select(["name"]).filter(pa.array(known(bits, keys).any(axis=1)))
+            yield batch.drop_columns(["halves"]).filter(pa.array(known(bits, keys).any(axis=1)))
 
-    return lines.where("halves is not null").select("name", "halves").mapInArrow(near, "name long")
+    some = lines.where("halves is not null").select("doc_id", "row_hash", "line_no", "name", "halves")
+    some = some.mapInArrow(near, "doc_id long, row_hash long, line_no int, name long")
+    return saved(some.groupBy("name").agg(F.min(F.struct("doc_id", "row_hash", "line_no")).alias("place")), "near-firsts")
 
 
-def _first_lines(docs: DataFrame, names: DataFrame) -> DataFrame:
-    """(name, place, units) of the first line of each of ``names``, read anew from the texts instead of shuffling them."""
-    bits = docs.sparkSession.sparkContext.broadcast(hash_filter(names))
+def _first_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(name, place, units) of the lines ``firsts`` (name, place), read anew from their texts instead of shuffling all texts."""
+    bits, rows_bits = (docs.sparkSession.sparkContext.broadcast(hash_filter(firsts.select(c))) for c in ("name", F.col("place.row_hash").alias("row_hash")))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
+                part = part.filter(pa.array(known(rows_bits, part["row_hash"].to_numpy().view(np.uint64))))
                 text, number, units, name, _ = _line_names([t or b"" for t in part["text"].cast(pa.binary()).to_pylist()])
                 long = np.array([len(u) >= LEAST_UNITS for u in units], dtype=bool)
                 some = np.flatnonzero(long & known(bits, name.view(np.uint64)))
