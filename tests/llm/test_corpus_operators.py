@@ -264,3 +264,23 @@ def test_secret_scan_on_unseen_documents(spark):
     labelled = find_candidates(docs).where("doc_id < 200").withColumn("is_secret", (F.col("doc_id") % 2).cast("int"))
     found = scan_secrets(docs, labelled).where("doc_id >= 200").collect()
     assert len(found) == 100 and sum(r.is_secret == r.doc_id % 2 for r in found) >= 95
+
+
+def test_secret_scan_without_both_labels(spark):
+    key = hashlib.sha1(b"made up").hexdigest()  # a made-up credential
+    docs = spark.createDataFrame([(1, f"token = {key}", "a", "clash"), (2, None, None, None)], "doc_id long, text string, source string, value string")
+    labels = find_candidates(docs).withColumn("is_secret", F.lit(0))
+    verdicts = lambda docs, labels: [(r.doc_id, r.value, r.probability, r.is_secret) for r in scan_secrets(docs, labels).collect()]
+    assert verdicts(docs, labels) == [(1, key, 0.0, 0)]
+    assert verdicts(docs, labels.withColumn("is_secret", F.lit(1))) == [(1, key, 1.0, 1)]
+    assert verdicts(docs, labels.limit(0)) == [(1, key, 1.0, 1)]
+    assert verdicts(docs.limit(0), labels.limit(0)) == []
+    both = labels.union(labels.withColumn("is_secret", F.lit(1)))
+    assert verdicts(docs.limit(0), both) == []
+
+
+def test_mix_has_a_task_for_each_shard(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 500)
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 20)) if i % 4 else "", "en", f"s{i % 3}", None, None) for i in range(400)], DOCS)
+    mixed = mixing.mix_documents(docs).groupBy(F.spark_partition_id()).count().collect()
+    assert 8 <= len(mixed) <= 12

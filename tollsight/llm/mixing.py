@@ -13,6 +13,8 @@ from tollsight.llm.tables import saved, text_hash
 MOST_PASSES = 3
 # Words in a block, about, and the least number of blocks of a source.
 BLOCK_WORDS, LEAST_BLOCKS = 1 << 20, 4
+# Words in an output shard, about.
+SHARD_WORDS = 1 << 23
 
 
 def word_count(text: Column) -> Column:
@@ -81,6 +83,7 @@ class MixPlan:
     sources: DataFrame  # source, source_size, target, blocks
     draws: DataFrame  # source, block, edge, shards: the output shards that get the block, one per draw
     fitting: DataFrame  # source, doc_id, row_hash: documents that fill up the last, partly drawn block
+    shards: int
     seed: int
 
     def apply(self, docs: DataFrame) -> DataFrame:
@@ -130,7 +133,7 @@ def _later_documents(dealt: DataFrame, blocks: DataFrame, rooms: DataFrame) -> D
     return docs.join(shares, same).select(docs["*"], "share").withColumn("number", number).where("number <= share").select("source", "doc_id", "row_hash", "block")
 
 
-def plan_mix(words: DataFrame, shards: int, seed: int = 0) -> MixPlan:
+def plan_mix(words: DataFrame, shards: int | None = None, seed: int = 0) -> MixPlan:
     """Plan the mix from one row per document (doc_id, source, row_hash, size: its words).
 
     Documents are dealt into blocks by a hash, so a source's blocks in order are
@@ -139,8 +142,10 @@ def plan_mix(words: DataFrame, shards: int, seed: int = 0) -> MixPlan:
     target the documents that still fit, longest first. What room is left then goes
     to documents of the later blocks, again longest first, until none fits. Draws
     are then divided among the shards by ``split_quotas``, each shard getting the
-    next ones in order.
+    next ones in order. Without a number of ``shards``, there is one for every
+    SHARD_WORDS words. Documents without words are never used to fill a target.
     """
+    shards = shards or max(1, round((words.agg(F.sum("size")).first()[0] or 0) / SHARD_WORDS))
     sources = source_targets(words.groupBy("source").agg(F.sum("size").alias("source_size")))
     sources = saved(sources.withColumn("blocks", F.greatest(F.lit(LEAST_BLOCKS), F.ceil(F.col("source_size") / BLOCK_WORDS))), "source-targets")
     dealt = words.join(sources, words["source"].eqNullSafe(sources["source"])).select(words["*"], "source_size", "target", "blocks").withColumn("block", block_of(seed))
@@ -152,7 +157,7 @@ def plan_mix(words: DataFrame, shards: int, seed: int = 0) -> MixPlan:
     blocks = saved(blocks.select("source", "block", "whole", "room", F.expr("room > 0 and room < block_size").alias("edge")), "source-blocks")
 
     last = blocks.where("edge").select("source", "block", "room")
-    last = dealt.join(last, dealt["source"].eqNullSafe(last["source"]) & (dealt["block"] == last["block"])).select(dealt["source"], "doc_id", "row_hash", "size", "room")
+    last = dealt.join(last, dealt["source"].eqNullSafe(last["source"]) & (dealt["block"] == last["block"]) & (dealt["size"] > 0)).select(dealt["source"], "doc_id", "row_hash", "size", "room")
     same = last.groupBy("source", "doc_id", "row_hash").agg(F.sum("size").alias("size"), F.first("room").alias("room"))
     longest = F.expr("array_sort(collect_list(struct(-size as size, doc_id, row_hash)))").alias("rows")
     fill = """aggregate(rows, struct(room as room, cast(array() as array<struct<doc_id:bigint,row_hash:bigint>>) as taken),
@@ -172,7 +177,7 @@ def plan_mix(words: DataFrame, shards: int, seed: int = 0) -> MixPlan:
     slices = slices.where("quota > 0").select("source", "shard", F.explode(F.expr("sequence(first + 1, first + quota)")).alias("number"))
     given = each.join(slices, each["source"].eqNullSafe(slices["source"]) & (each["number"] == slices["number"])).select(each["source"], "block", "edge", "pass", "shard")
     draws = given.groupBy("source", "block", "edge").agg(F.expr("transform(array_sort(collect_list(struct(pass, shard))), x -> x.shard)").alias("shards"))
-    return MixPlan(sources, saved(draws, "block-shards"), saved(fitting, "fitting-documents"), seed)
+    return MixPlan(sources, saved(draws, "block-shards"), saved(fitting, "fitting-documents"), shards, seed)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -181,7 +186,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     return saved(docs.select(*names, word_count(F.col("text")).alias("size")), "word-counts")
 
 
-def mixed_sizes(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
+def mixed_sizes(docs: DataFrame, shards: int | None = None, seed: int = 0) -> DataFrame:
     """One row per row of ``docs``: doc_id, size, source_size, target and taken, in words.
 
     A null text has no words; a null source is a source of its own. Rows that
@@ -192,12 +197,14 @@ def mixed_sizes(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
     return placed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.greatest(F.size("shards"), F.lit(0))).alias("taken"))
 
 
-def mix_documents(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
+def mix_documents(docs: DataFrame, shards: int | None = None, seed: int = 0) -> DataFrame:
     """``docs`` mixed to the target weights, dealt to ``shards`` partitions and shuffled within each.
 
+    ``plan_mix`` chooses their number by the words if none is given.
     A document comes as often as the mix takes it, with all its columns. A source
     without words isn't drawn. Reruns give the same rows.
     """
-    rows = plan_mix(count_words(docs), shards, seed).apply(docs).select("doc", F.posexplode("shards").alias("pass", "shard"))
+    plan = plan_mix(count_words(docs), shards, seed)
+    rows = plan.apply(docs).select("doc", F.posexplode("shards").alias("pass", "shard"))
     order = F.xxhash64("shard", "pass", "doc.doc_id", text_hash(F.col("doc.text")), F.lit(seed))
-    return rows.repartition(shards, "shard").sortWithinPartitions("shard", order).select("doc.*")
+    return rows.repartitionById(plan.shards, F.col("shard").cast("int")).sortWithinPartitions("shard", order).select("doc.*")

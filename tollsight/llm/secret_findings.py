@@ -14,6 +14,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollsight.llm.tables import saved
+
 # Most frequent words that count as the dictionary.
 DICTIONARY_WORDS = 20_000
 # Labelled findings used for training, at most.
@@ -103,21 +105,28 @@ def _measured(findings: DataFrame, words: list[str]) -> DataFrame:
 def train_forest(findings: DataFrame, words: list[str]) -> RandomForestClassificationModel:
     """Fit on labelled findings: value, path, before, after and is_secret (0 or 1; other rows are left out).
 
-    Uses up to FIT_ROWS of them, drawn by a hash.
+    Uses up to FIT_ROWS of them, drawn by a hash. Both labels must occur.
     """
     columns = ["value", "path", "before", "after"]
     known = findings.where("value is not null and is_secret in (0, 1)").select(*columns, F.col("is_secret").cast("double").alias("label"))
     known = known.orderBy(F.xxhash64(*columns), *columns, "label").limit(FIT_ROWS)
-    return RandomForestClassifier(numTrees=40, maxDepth=8, seed=7, featureSubsetStrategy="sqrt").fit(_measured(known, words))
+    return RandomForestClassifier(numTrees=40, maxDepth=12, seed=7, featureSubsetStrategy="onethird").fit(saved(_measured(known, words).select("features", "label"), "labelled-findings"))
 
 
 def scan_secrets(docs: DataFrame, findings: DataFrame, path: str = "source") -> DataFrame:
     """Every candidate in ``docs`` with the forest's verdict: doc_id, start, value, probability, is_secret.
 
-    ``findings`` are earlier candidates that someone labelled. A null text or path
-    counts as empty; repeated rows give repeated candidates.
+    ``findings`` are earlier candidates that someone labelled. If all of them have the
+    same label, every candidate gets it; without any, nothing can be ruled out and all
+    count as secrets. A null text or path counts as empty; repeated rows give repeated
+    candidates; no documents give no rows.
     """
+    candidates = find_candidates(docs, path)
+    labels = {row.is_secret for row in findings.where("value is not null and is_secret in (0, 1)").select("is_secret").distinct().collect()}
+    if len(labels) < 2:
+        verdict = F.lit(0 if labels == {0} else 1)
+        return candidates.select("doc_id", "start", "value", verdict.cast("double").alias("probability"), verdict.alias("is_secret"))
     words = dictionary(docs)
-    scored = train_forest(findings, words).transform(_measured(find_candidates(docs, path), words))
+    scored = train_forest(findings, words).transform(_measured(candidates, words))
     chance = F.element_at(vector_to_array("probability"), -1)
     return scored.select("doc_id", "start", "value", chance.alias("probability"), F.col("prediction").cast("int").alias("is_secret"))
