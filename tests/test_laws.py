@@ -63,6 +63,16 @@ def test_plan_has_no_python_and_fixed_scan_count(spark, data_dir):
     assert scans(1) == scans(len(req_rows))
 
 
+def test_candidate_rows_are_neither_shuffled_nor_sorted(spark, data_dir):
+    txns, reqs, dist = _tables(spark, data_dir)
+    for build in (feat.build_features, feat.features_with_last_seen):
+        plan = build(txns, reqs, dist)._jdf.queryExecution().sparkPlan().toString()
+        # Above the step that makes a row for each requested date, from the plan's last step down.
+        after, made, _ = plan.partition("Generate explode(filter(_dates")
+        assert made and "Join" in after
+        assert not any(step in after for step in ("Aggregate", "Window", "Sort", "Exchange hash"))
+
+
 def test_confusion_laws(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     txns = read_table(spark, folder, "toll_txns")

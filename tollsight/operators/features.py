@@ -4,12 +4,14 @@ Everything starts from the *daily summary*: the log reduced to one row per
 (tag, plaza, calendar day), aggregated map-side before its shuffle so a hot
 tag, plaza or day is combined early. The summary is then hash-partitioned by
 tag. A tag's daily rows are bounded by days x plazas however many raw rows it
-has, and every later step groups or joins on a key that contains the tag, so
-the per-request aggregation, the previous-day lookup, the last-seen as-of
-window and the joins between them all reuse that one partitioning.
-
-Requests are broadcast after a size check; each daily row at a request's plaza
-dated on or before its date contributes to that request's candidates.
+has, and every later window is over a key that contains the tag, so all of them
+reuse that one partitioning.
+
+What a candidate's past looks like only changes on the days it visits. So each
+daily row carries the past up to its day, and gives the candidate rows of the
+requested dates that follow it, up to the candidate's next visit. Requests are
+only joined then, broadcast after a size check: what is shuffled and sorted grows
+with the log, not with the number of requests.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tollsight.functions import as_number, calendar_day, flag, latest
 from tollsight.operators.visits import request_keys, scan_bounds
-from tollsight.runtime import join_small, sized_broadcast
+from tollsight.runtime import SHORT_ROWS, join_small, sized_broadcast
 from tollsight.schemas import FEATURE_COLUMNS, FEATURE_KEY, LAST_SEEN_COLUMNS
 
 DENSITY_LOOKBACK_DAYS = 90
@@ -74,22 +76,56 @@ def _requests_at(daily: DataFrame, keys: DataFrame) -> DataFrame:
     return j.withColumn("age", F.datediff("perf_date", "day"))
 
 
-def _profile_aggregates(lookback_days: int, recent_days: int) -> list:
-    """Plaza-local aggregates of a candidate's visit rows (with ``age``)."""
-    age = F.col("age")
-    hist = age >= 1
-    window = age.between(1, lookback_days)
-    return [
-        F.max(flag(age == 0)).alias("txn_on_input_date"),
-        F.count_if(window).alias("window_days"),
-        F.max(F.when(window, age)).alias("oldest_window_age"),
-        *[F.max(flag(age == n)).alias(f"prev{n}") for n in range(1, recent_days + 1)],
-        F.coalesce(F.sum(F.when(hist, F.col("trips"))), F.lit(0)).alias("history_trips"),
-        F.max(F.when(hist, F.col("pass_txn"))).alias("last_pass"),
-        F.array_distinct(F.flatten(F.collect_set(F.when(hist, F.col("states"))))).alias(
-            "history_states"
-        ),
-    ]
+def _with_past(daily: DataFrame, days: int) -> DataFrame:
+    """Daily rows with the candidate's visits at the plaza up to their day.
+
+    trips, passes and states cover all visits so far and ``lately`` lists the visited
+    days of the last ``days`` ones; ``next_day`` is the next visit, and ``is_first``
+    marks the first.
+    """
+    visits = Window.partitionBy("tag", "plaza").orderBy(F.unix_date("day"))
+    so_far = visits.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.where("day is not null").select(
+        "tag",
+        "plaza",
+        "day",
+        "last_ts",
+        F.sum("trips").over(so_far).alias("trips"),
+        F.max("pass_txn").over(so_far).alias("passes"),
+        F.collect_set("states").over(so_far).alias("states"),
+        F.collect_list("day").over(visits.rangeBetween(1 - days, 0)).alias("lately"),
+        F.lead("day").over(visits).alias("next_day"),
+        F.lag("day").over(visits).isNull().alias("is_first"),
+    )
+
+
+def _for_requests(past: DataFrame, keys: DataFrame, lookback_days: int, recent_days: int) -> DataFrame:
+    """One row per request and candidate from rows of ``_with_past``.
+
+    A request's row comes from the candidate's last visit before its date or, without
+    any, from the visit on that date. Other columns of ``past`` are kept.
+    """
+    by_plaza = keys.groupBy(F.col("plaza").alias("_rq_plaza")).agg(F.collect_set("perf_date").alias("_dates"))
+    day, next_day, date = F.col("day"), F.col("next_day"), F.col("perf_date")
+    answered = F.filter(
+        "_dates", lambda d: ((d > day) & (next_day.isNull() | (d <= next_day))) | (F.col("is_first") & (d == day))
+    )
+    x = join_small(past, by_plaza, {"plaza": "_rq_plaza"}, "tag", size_of=keys)
+    x = x.select(*past.columns, F.explode(answered).alias("perf_date"))
+    window = F.filter("lately", lambda d: (d >= F.date_sub(date, lookback_days)) & (d < date))
+    hist = day < date
+    taken = {"day", "last_ts", "trips", "passes", "states", "lately", "next_day", "is_first", "tag", "plaza"}
+    return x.withColumn("_window", window).select(
+        *FEATURE_KEY,
+        flag((day == date) | (next_day == date)).alias("txn_on_input_date"),
+        F.size("_window").cast("long").alias("window_days"),
+        F.datediff(date, F.get("_window", F.lit(0))).alias("oldest_window_age"),
+        *[flag(F.array_contains("lately", F.date_sub(date, n))).alias(f"prev{n}") for n in range(1, recent_days + 1)],
+        F.when(hist, F.col("trips")).otherwise(F.lit(0)).alias("history_trips"),
+        F.when(hist, F.col("passes")).alias("last_pass"),
+        F.when(hist, F.array_distinct(F.flatten("states"))).alias("history_states"),
+        *[c for c in past.columns if c not in taken],
+    )
 
 
 def candidate_profile(
@@ -101,11 +137,9 @@ def candidate_profile(
     """One row per request and candidate tag with every plaza-local aggregate.
 
     Candidates are all tags seen at the plaza on or before the date, however
-    long ago. The grouping key contains the tag, so no shuffle is needed after
-    the daily summary.
+    long ago. No shuffle is needed after the daily summary.
     """
-    v = _requests_at(daily, keys)
-    return v.groupBy(*FEATURE_KEY).agg(*_profile_aggregates(lookback_days, recent_days))
+    return _for_requests(_with_past(daily, max(lookback_days, recent_days)), keys, lookback_days, recent_days)
 
 
 def density_columns() -> list:
@@ -240,7 +274,7 @@ def _distance_rows(with_prev: DataFrame, distances: DataFrame, keys: DataFrame)
     plazas = keys.select(F.col("plaza").alias("from_plaza")).distinct()
     d = distances.join(sized_broadcast(plazas), "from_plaza", "left_semi")
     d = d.select(F.col("from_plaza").alias("_from"), F.col("to_plaza").alias("_to"), "distance")
-    j = join_small(with_prev, d, {"plaza": "_from", "prev_plaza": "_to"}, "tag", "left")
+    j = join_small(with_prev, d, {"plaza": "_from", "prev_plaza": "_to"}, "tag", "left", times=SHORT_ROWS)
     dist = F.col("distance")
     return j.withColumns(
         {"nearer": flag(dist < NEAR_LIMIT), "distant": flag(dist > FAR_LIMIT)}
@@ -259,28 +293,40 @@ def distance_bands(txns: DataFrame, requests: DataFrame, distances: DataFrame) -
 # ---------------------------------------------------------------- tag timeline
 
 
-def _timeline(u: DataFrame, previous_day: bool, last_seen: bool, compat: bool) -> tuple[DataFrame, list]:
-    """Per-tag window over rows keyed by (tag, perf_date) carrying ``seen``
-    (a daily latest passage, or null for probe rows); returns the rows with the
-    window results and the output columns they give."""
-    by_day = Window.partitionBy("tag").orderBy(F.unix_date("perf_date"))
-    cols = {}
-    if previous_day:
-        cols["_prev"] = F.max("seen").over(by_day.rangeBetween(-1, -1))
-    if last_seen:
-        cols["_before"] = F.max("seen").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
-        if compat:
-            cols["_ever"] = F.max("seen").over(Window.partitionBy("tag"))
-    extra = []
-    if previous_day:
-        extra.append(F.col("_prev.plaza").alias("prev_plaza"))
+def _next_requested(keys: DataFrame, every_day: bool) -> DataFrame:
+    """(_day, due): the first requested date after a day, from the day before the first one on.
+
+    Without ``every_day``, only for the days just before a requested date.
+    """
+    dates = keys.agg(F.array_sort(F.collect_set("perf_date")).alias("dates"))
+    due = dates.select("dates", F.posexplode("dates").alias("at", "due"))
+    before = F.date_sub("due", 1)
+    start = F.coalesce(F.get("dates", F.col("at") - 1), before) if every_day else before
+    return due.select(F.explode(F.sequence(start, before)).alias("_day"), "due")
+
+
+def _with_marks(past: DataFrame, keys: DataFrame, last_seen: bool, compat: bool) -> DataFrame:
+    """Adds ``marks``: where the row's tag was last before each requested date, at any plaza.
+
+    A mark is struct(last_ts, plaza, due) and stands for the tag's latest passage since
+    the requested date before ``due``, so a tag has at most one per requested date.
+    Without ``last_seen`` only passages of the day before are marked. ``compat`` adds
+    ``ever``, the tag's latest passage of all.
+    """
+    day = F.col("day")
     if last_seen:
-        pick = F.col("_before")
-        if compat:
-            ever_day = calendar_day(F.col("_ever.last_ts"))
-            pick = F.when(ever_day != F.col("perf_date"), F.col("_ever")).otherwise(F.col("_before"))
-        extra += [pick["plaza"].alias("last_plaza"), pick["last_ts"].alias("last_ts")]
-    return u.withColumns(cols), extra
+        first = keys.agg(F.date_sub(F.min("perf_date"), 1)).first()[0]
+        day = F.greatest(day, F.lit(first).cast("date"))
+    following = sized_broadcast(_next_requested(keys, last_seen))
+    x = past.join(following, day == following["_day"], "left").drop("_day")
+    latest_first = Window.partitionBy("tag", "due").orderBy(F.desc("last_ts"), F.desc("plaza"))
+    is_mark = F.col("due").isNotNull() & (F.col("_place") == 1)
+    whole = Window.partitionBy("tag")
+    found = {"marks": F.collect_list(F.when(is_mark, F.struct("last_ts", "plaza", "due"))).over(whole)}
+    if compat:
+        found["ever"] = F.max(latest("last_ts", "plaza")).over(whole)
+    x = x.withColumn("_place", F.row_number().over(latest_first)).withColumns(found)
+    return x.withColumn("dues", F.transform("marks", lambda m: m["due"])).drop("due", "_place")
 
 
 def profile_with_timeline(
@@ -297,44 +343,26 @@ def profile_with_timeline(
     passage before the date; with ``compat``, on any other day), as one chain
     over a single read of the daily summary.
 
-    Each daily row is expanded into its roles: one *visit row* per requested
-    date at its plaza on or after its day, and a *mark* (the tag's latest
-    passage that day, for the window). One aggregation consumes both roles and
-    one per-tag window follows; the daily summary is hash-partitioned by tag
-    and every step keeps that partitioning, so nothing after it shuffles and
-    the log is scanned and shuffled once. In the window the candidate rows act
-    as probes among the tag's marks, so the as-of lookup needs no inequality
-    join; a tag's window partition holds at most its days plus its candidate
-    rows. Without ``last_seen`` only days before a requested date become marks.
+    The windows that find them run over the daily rows, before these are turned into
+    candidate rows, and keep the partitioning by tag. So the log is scanned once, and
+    candidate rows are neither shuffled nor sorted.
     """
-    empty = F.array().cast("array<date>")
-    by_plaza = keys.groupBy(F.col("plaza").alias("_rq_plaza")).agg(F.collect_set("perf_date").alias("_dates"))
-    x = join_small(daily, by_plaza, {"plaza": "_rq_plaza"}, "tag", "left", size_of=keys)
-    is_mark = F.lit(True)
-    if not last_seen:
-        following = sized_broadcast(keys.select(F.col("perf_date").alias("_next")).distinct())
-        x = x.join(following, F.date_add(x["day"], 1) == following["_next"], "left")
-        is_mark = F.col("_next").isNotNull()
-    visit_dates = F.filter(F.coalesce(F.col("_dates"), empty), lambda d: d >= F.col("day"))
-    roles = F.concat(F.when(is_mark, F.array(F.lit(None).cast("date"))).otherwise(empty), visit_dates)
-    rows = x.select(*daily.columns, F.explode(roles).alias("_for")).select(
-        "tag",
-        "plaza",
-        "trips",
-        "last_ts",
-        "pass_txn",
-        "states",
-        F.coalesce("_for", "day").alias("perf_date"),
-        F.datediff("_for", "day").alias("age"),
-        F.col("_for").isNull().alias("_mark"),
-    )
-    g = rows.groupBy(*FEATURE_KEY, "_mark").agg(
-        *_profile_aggregates(lookback_days, recent_days),
-        F.max(F.when(F.col("_mark"), latest("last_ts", "plaza"))).alias("seen"),
-    )
-    out, extra = _timeline(g, previous_day, last_seen, compat)
-    profile = [c for c in g.columns if c not in ("_mark", "seen")]
-    return out.where(~F.col("_mark")).select(*profile, *extra)
+    past = _with_marks(_with_past(daily, max(lookback_days, recent_days)), keys, last_seen, compat)
+    rows = _for_requests(past, keys, lookback_days, recent_days)
+    date = F.col("perf_date")
+    due = F.get("marks", F.array_position("dues", date).cast("int") - 1)
+    extra = []
+    if previous_day:
+        day_before = calendar_day(due["last_ts"]) == F.date_sub(date, 1)
+        extra.append(F.when(day_before, due["plaza"]).alias("prev_plaza"))
+    if last_seen:
+        pick = F.coalesce(due, F.array_max(F.filter("marks", lambda m: m["due"] <= date)))
+        pick = F.struct(pick["last_ts"].alias("last_ts"), pick["plaza"].alias("plaza"))
+        if compat:
+            pick = F.when(calendar_day(F.col("ever.last_ts")) != date, F.col("ever")).otherwise(pick)
+        rows = rows.withColumn("_seen", pick)
+        extra += [F.col("_seen.plaza").alias("last_plaza"), F.col("_seen.last_ts").alias("last_ts")]
+    return rows.select(*[c for c in rows.columns if c not in ("marks", "dues", "ever", "_seen")], *extra)
 
 
 # ---------------------------------------------------------------- last seen
