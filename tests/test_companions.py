@@ -58,6 +58,8 @@ def test_companions_equal_all_pairs(spark):
     want = sorted((*pair, d, p, len(days[pair[0]]), len(days[pair[1]])) for pair, (d, p) in counts.items() if d >= 3)
     assert want and sorted(map(tuple, vehicles_travelling_together(log(spark, passages)).collect())) == want
     assert vehicles_travelling_together(log(spark, [])).count() == 0
+    plan = vehicles_travelling_together(log(spark, passages))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(a#" in plan and "Exchange hashpartitioning(tag_a#" not in plan  # meetings are shuffled as numbers
 
 
 def test_misread_tags_equal_all_pairs(spark):
