@@ -47,3 +47,11 @@ def test_fit_matches_local_newton(spark):
         assert got["rows"] == len(part)
         assert np.max(np.abs(np.array(got["betas"]) - b)) < 1e-3
         assert abs(got["loss"] - loss) <= 1e-6 * abs(loss)
+
+
+def test_equal_training_rows_are_kept_once(spark):
+    from tollsight.operators.model import distinct_rows
+
+    rows = [("P", 1.0, 0.5)] * 3 + [("P", 0.0, 0.5), ("Q", 1.0, None), ("Q", 1.0, None)]
+    found = distinct_rows(spark.createDataFrame(rows, "plaza string, y double, x1 double")).collect()
+    assert sorted(map(tuple, found)) == [("P", 0.0, 0.5, 1), ("P", 1.0, 0.5, 3), ("Q", 1.0, None, 2)]

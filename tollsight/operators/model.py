@@ -9,7 +9,8 @@ per plaza, the gradient (16 sums), the Hessian (136 sums of the symmetric
 16 x 16 matrix), the loss and the row count. Only those per-plaza statistics
 (bounded by the number of plazas, not rows) come back to the Spark driver, where
 each plaza's 16 x 16 system is solved; the new coefficients go back to the
-executors as a small broadcast table. Training rows are checkpointed once.
+executors as a small broadcast table. Inputs take few values, so most training rows
+are alike: each distinct one is kept once, with its number, and checkpointed.
 """
 
 from __future__ import annotations
@@ -43,8 +44,13 @@ def training_rows(features: DataFrame) -> DataFrame:
     return rows.select("plaza", F.col("txn_on_input_date").cast("double").alias("y"), *xs)
 
 
+def distinct_rows(train: DataFrame) -> DataFrame:
+    """Each distinct training row once, with ``times``, how often it comes."""
+    return train.groupBy(*train.columns).agg(F.count(F.lit(1)).alias("times"))
+
+
 def _statistics(train: DataFrame, betas: DataFrame) -> list:
-    """Per plaza: n, loss sum, gradient sums and upper-triangle Hessian sums."""
+    """Per plaza: n, loss sum, gradient sums and upper-triangle Hessian sums of ``distinct_rows``."""
     j = train.join(betas, "plaza")
     b = F.col("betas")
     z = b[0]
@@ -54,9 +60,9 @@ def _statistics(train: DataFrame, betas: DataFrame) -> list:
     zc = F.col("_z")
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-zc))
     softplus = F.greatest(zc, F.lit(0.0)) + F.log1p(F.exp(-F.abs(zc)))
-    j = j.withColumn("_p", p).withColumn("_w", F.col("_p") * (F.lit(1.0) - F.col("_p")))
-    j = j.withColumn("_r", F.col("_p") - F.col("y")).withColumn("_l", softplus - F.col("y") * zc)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("_l").alias("loss")]
+    j = j.withColumn("_p", p).withColumn("_w", F.col("times") * F.col("_p") * (F.lit(1.0) - F.col("_p")))
+    j = j.withColumn("_r", F.col("times") * (F.col("_p") - F.col("y"))).withColumn("_l", F.col("times") * (softplus - F.col("y") * zc))
+    aggs = [F.sum("times").alias("n"), F.sum("_l").alias("loss")]
     aggs += [F.sum(F.col("_r") * F.col(f"x{i}")).alias(f"g{i}") for i in range(N_COEFFICIENTS)]
     aggs += [
         F.sum(F.col("_w") * F.col(f"x{i}") * F.col(f"x{k}")).alias(f"h{i}_{k}")
@@ -88,7 +94,7 @@ def fit_per_plaza(features: DataFrame, l2: float = L2, max_iterations: int = MAX
     """Fitted coefficients, rows used and final objective for every plaza whose
     training rows hold both labels."""
     spark = features.sparkSession
-    train = cut_lineage(training_rows(features))
+    train = cut_lineage(distinct_rows(training_rows(features)))
     labels = train.groupBy("plaza").agg(F.min("y").alias("lo"), F.max("y").alias("hi"))
     usable = labels.where((F.col("lo") == 0.0) & (F.col("hi") == 1.0)).select("plaza")
     plazas = [r["plaza"] for r in usable.collect()]
