@@ -16,7 +16,7 @@ from tollsight.operators.model import fit_per_plaza
 from tollsight.operators.scoring import score
 from tollsight.operators.visits import request_keys
 from tollsight.plans.jobs import features_for
-from tollsight.runtime import cut_lineage, sized_broadcast
+from tollsight.runtime import sized_broadcast, stored
 from tollsight.schemas import REQUEST_KEY
 
 HOLDOUT_DATES = 7
@@ -39,7 +39,7 @@ def backtest(
     """Per held-out request: the training cutoff, confusion counts, ratios and AUC."""
     keys = request_keys(feature_requests)
     train_keys, test_keys = split_by_date(keys, holdout_dates)
-    feats = cut_lineage(features_for(txns, keys, distances, with_last_seen=False))
+    feats = stored(features_for(txns, keys, distances, with_last_seen=False))
     train = feats.join(sized_broadcast(train_keys), REQUEST_KEY, "left_semi")
     test = feats.join(sized_broadcast(test_keys), REQUEST_KEY, "left_semi")
     fitted = fit_per_plaza(train)
@@ -62,7 +62,7 @@ def score_latest_with_fitted(
 ) -> DataFrame:
     """Scores of each plaza's latest requested date under its fitted model."""
     keys = request_keys(feature_requests)
-    feats = cut_lineage(features_for(txns, keys, distances, with_last_seen=False))
+    feats = stored(features_for(txns, keys, distances, with_last_seen=False))
     fitted = fit_per_plaza(feats)
     latest = keys.groupBy("plaza").agg(F.max("perf_date").alias("perf_date"))
     models = latest.join(fitted.select("plaza", "betas"), "plaza").withColumn("cutoff", F.lit(cutoff))
