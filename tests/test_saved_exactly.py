@@ -96,3 +96,13 @@ def test_streams_read_files_and_folders_by_uri(spark, tmp_path, data_dir, prefix
     name = f"read_{as_folder}_{bool(prefix)}"
     stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start().awaitTermination()
     assert spark.table(name).count() == 50
+
+
+def test_saved_files_are_compressed(spark, tmp_path):
+    from tollsight.sources.files import write_by_request
+
+    rows = spark.sql("select 'P' plaza, date'2025-01-01' perf_date, 'T' tag, 1 event")
+    write_by_request(rows, str(tmp_path / "saved"))
+    files = list((tmp_path / "saved" / "plaza=P" / "perf_date=2025-01-01").glob("part-*"))
+    assert files and all(f.name.endswith(".csv.gz") for f in files)
+    assert [r.value for r in spark.read.text(str(files[0])).collect()] == ["tag,event", "T,1"]
