@@ -55,3 +55,18 @@ def test_equal_training_rows_are_kept_once(spark):
     rows = [("P", 1.0, 0.5)] * 3 + [("P", 0.0, 0.5), ("Q", 1.0, None), ("Q", 1.0, None)]
     found = distinct_rows(spark.createDataFrame(rows, "plaza string, y double, x1 double")).collect()
     assert sorted(map(tuple, found)) == [("P", 0.0, 0.5, 1), ("P", 1.0, 0.5, 3), ("Q", 1.0, None, 2)]
+
+
+def test_statistics_are_sums_over_all_copies_of_a_row(spark):
+    from tollsight.operators.model import _statistics
+
+    # Made-up rows: x1 is 1 in the first, all other inputs are 0.
+    rows = [(p, y, times, 1.0, x1, *[0.0] * 14) for p, y, times, x1 in (("A", 1.0, 3, 1.0), ("A", 0.0, 2, 0.0), ("B", 1.0, 5, 0.0))]
+    names = ", ".join(f"x{i} double" for i in range(N_COEFFICIENTS))
+    train = spark.createDataFrame(rows, f"plaza string, y double, times long, {names}").repartition(3)
+    found = _statistics(train, {"A": np.zeros(N_COEFFICIENTS)})
+    assert list(found) == ["A"]
+    n, loss, gradient, hessian = np.split(found["A"], [1, 2, 2 + N_COEFFICIENTS])
+    assert n == 5 and abs(loss - 5 * np.log(2)) < 1e-12
+    assert gradient[:2].tolist() == [-0.5, -1.5]
+    assert hessian.reshape(16, 16)[:2, :2].tolist() == [[1.25, 0.75], [0.75, 0.75]]

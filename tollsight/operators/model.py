@@ -4,23 +4,25 @@ Objective per plaza: mean log loss over its rows plus
 ``l2 * (b1^2 + ... + b15^2)`` (the intercept is not penalized). It is strictly
 convex, so Newton's method converges to the unique minimum.
 
-Each Newton iteration is one distributed pass: a grouped aggregation computes,
-per plaza, the gradient (16 sums), the Hessian (136 sums of the symmetric
-16 x 16 matrix), the loss and the row count. Only those per-plaza statistics
-(bounded by the number of plazas, not rows) come back to the Spark driver, where
-each plaza's 16 x 16 system is solved; the new coefficients go back to the
-executors as a small broadcast table. Inputs take few values, so most training rows
-are alike: each distinct one is kept once, with its number, and checkpointed.
+Each Newton iteration is one distributed pass: every task adds up, per plaza, the
+gradient (16 sums), the Hessian (16 x 16 sums), the loss and the row count of its rows
+as matrix products, and Spark adds the tasks' sums per plaza. Only those per-plaza
+statistics (bounded by the number of plazas, not rows) come back to the Spark driver,
+where each plaza's 16 x 16 system is solved. Inputs take few values, so most training
+rows are alike: each distinct one is stored once, with its number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from tollsight.runtime import cut_lineage, sized_broadcast
+from tollsight.runtime import stored
 from tollsight.schemas import MODEL_INPUTS, N_COEFFICIENTS
 
 L2 = 0.0005
@@ -35,6 +37,7 @@ FIT_SCHEMA = StructType(
         StructField("loss", DoubleType()),
     ]
 )
+_SUMS = pa.schema([("plaza", pa.string()), ("sums", pa.list_(pa.float64()))])
 
 
 def training_rows(features: DataFrame) -> DataFrame:
@@ -49,52 +52,54 @@ def distinct_rows(train: DataFrame) -> DataFrame:
     return train.groupBy(*train.columns).agg(F.count(F.lit(1)).alias("times"))
 
 
-def _statistics(train: DataFrame, betas: DataFrame) -> list:
-    """Per plaza: n, loss sum, gradient sums and upper-triangle Hessian sums of ``distinct_rows``."""
-    j = train.join(betas, "plaza")
-    b = F.col("betas")
-    z = b[0]
-    for i in range(1, N_COEFFICIENTS):
-        z = z + b[i] * F.col(f"x{i}")
-    j = j.withColumn("_z", z)
-    zc = F.col("_z")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-zc))
-    softplus = F.greatest(zc, F.lit(0.0)) + F.log1p(F.exp(-F.abs(zc)))
-    j = j.withColumn("_p", p).withColumn("_w", F.col("times") * F.col("_p") * (F.lit(1.0) - F.col("_p")))
-    j = j.withColumn("_r", F.col("times") * (F.col("_p") - F.col("y"))).withColumn("_l", F.col("times") * (softplus - F.col("y") * zc))
-    aggs = [F.sum("times").alias("n"), F.sum("_l").alias("loss")]
-    aggs += [F.sum(F.col("_r") * F.col(f"x{i}")).alias(f"g{i}") for i in range(N_COEFFICIENTS)]
-    aggs += [
-        F.sum(F.col("_w") * F.col(f"x{i}") * F.col(f"x{k}")).alias(f"h{i}_{k}")
-        for i in range(N_COEFFICIENTS)
-        for k in range(i, N_COEFFICIENTS)
-    ]
-    return j.groupBy("plaza").agg(*aggs).collect()
+def _statistics(train: DataFrame, betas: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """For each plaza of ``betas`` the sums over its ``distinct_rows``: n, loss, gradient and Hessian, in one array."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {}
+        for batch in batches:
+            plazas = batch["plaza"].dictionary_encode()
+            of = plazas.indices.to_numpy()
+            xs = np.column_stack([batch[f"x{i}"].to_numpy() for i in range(N_COEFFICIENTS)])
+            y, times = batch["y"].to_numpy(), batch["times"].to_numpy()
+            for k, plaza in enumerate(plazas.dictionary.to_pylist()):
+                if plaza in betas:
+                    some = of == k
+                    found[plaza] = found.get(plaza, 0.0) + _sums(xs[some], y[some], times[some], betas[plaza])
+        yield pa.RecordBatch.from_pydict({"plaza": [*found], "sums": [*found.values()]}, _SUMS)
+
+    def total(parts: pa.Table) -> pa.Table:
+        return pa.table({"plaza": parts["plaza"][:1], "sums": [np.sum(parts["sums"].to_pylist(), axis=0)]}, _SUMS)
+
+    schema = "plaza string, sums array<double>"
+    rows = train.mapInArrow(sums, schema).groupBy("plaza").applyInArrow(total, schema).collect()
+    return {r["plaza"]: np.array(r["sums"]) for r in rows}
+
+
+def _sums(xs: np.ndarray, y: np.ndarray, times: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    z = xs @ beta
+    p = np.exp(-np.logaddexp(0.0, -z))
+    loss = times @ (np.logaddexp(0.0, z) - y * z)
+    hessian = xs.T @ (xs * (times * p * (1.0 - p))[:, None])
+    return np.concatenate([[times.sum(), loss], (times * (p - y)) @ xs, hessian.ravel()])
 
 
-def _objective(row, beta: np.ndarray, l2: float) -> float:
-    return row["loss"] / row["n"] + l2 * float(np.sum(beta[1:] ** 2))
+def _objective(sums: np.ndarray, beta: np.ndarray, l2: float) -> float:
+    return sums[1] / sums[0] + l2 * float(np.sum(beta[1:] ** 2))
 
 
-def _newton_step(row, beta: np.ndarray, l2: float) -> np.ndarray:
-    n = row["n"]
-    g = np.array([row[f"g{i}"] for i in range(N_COEFFICIENTS)]) / n
-    h = np.zeros((N_COEFFICIENTS, N_COEFFICIENTS))
-    for i in range(N_COEFFICIENTS):
-        for k in range(i, N_COEFFICIENTS):
-            h[i, k] = h[k, i] = row[f"h{i}_{k}"] / n
+def _newton_step(sums: np.ndarray, beta: np.ndarray, l2: float) -> np.ndarray:
+    g, h = np.split(sums[2:] / sums[0], [N_COEFFICIENTS])
     pen = np.full(N_COEFFICIENTS, 2 * l2)
     pen[0] = 0.0
-    g = g + pen * beta
-    h = h + np.diag(pen)
-    return -np.linalg.solve(h, g)
+    return -np.linalg.solve(h.reshape(N_COEFFICIENTS, -1) + np.diag(pen), g + pen * beta)
 
 
 def fit_per_plaza(features: DataFrame, l2: float = L2, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Fitted coefficients, rows used and final objective for every plaza whose
     training rows hold both labels."""
     spark = features.sparkSession
-    train = cut_lineage(distinct_rows(training_rows(features)))
+    train = stored(distinct_rows(training_rows(features)).sortWithinPartitions("plaza"))
     labels = train.groupBy("plaza").agg(F.min("y").alias("lo"), F.max("y").alias("hi"))
     usable = labels.where((F.col("lo") == 0.0) & (F.col("hi") == 1.0)).select("plaza")
     plazas = [r["plaza"] for r in usable.collect()]
@@ -102,13 +107,11 @@ def fit_per_plaza(features: DataFrame, l2: float = L2, max_iterations: int = MAX
     step = {p: None for p in plazas}
     best = {p: None for p in plazas}
     active = set(plazas)
-    schema = "plaza string, betas array<double>"
     for _ in range(max_iterations):
         if not active:
             break
         trial = {p: (beta[p] + step[p] if step[p] is not None else beta[p]) for p in active}
-        table = sized_broadcast(spark.createDataFrame([(p, [float(v) for v in b]) for p, b in trial.items()], schema))
-        stats = {r["plaza"]: r for r in _statistics(train, table)}
+        stats = _statistics(train, trial)
         for p in list(active):
             row = stats[p]
             obj = _objective(row, trial[p], l2)
@@ -119,7 +122,7 @@ def fit_per_plaza(features: DataFrame, l2: float = L2, max_iterations: int = MAX
                     active.discard(p)
                 continue
             beta[p] = trial[p]
-            best[p] = (obj, row["n"])
+            best[p] = (obj, row[0])
             step[p] = _newton_step(row, beta[p], l2)
             if np.max(np.abs(step[p])) < TOLERANCE:
                 active.discard(p)
