@@ -90,3 +90,15 @@ def test_exit_visitors_and_score_refresh_streams(spark, data_dir, tmp_path):
     )
     saved = read_by_request(spark, f"{out}/scores", _file_schema(SCORE_COLUMNS)).select(*SCORE_COLUMNS)
     assert _same(saved, score_requests(txns, reqs, dist))
+
+
+def test_labels_keep_no_row_per_request_in_state(spark, golden, tmp_path):
+    golden["txns"].write.parquet(str(tmp_path / "in" / "batch"))
+    stream = stream_files(spark, str(tmp_path / "in" / "*"), schemas.TRANSACTIONS)
+    query = streams.request_labels_stream(stream, golden["feature_requests"], str(tmp_path / "out"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    table = UpsertTable(str(tmp_path / "out"), schemas.FEATURE_KEY).current(spark)
+    assert _same(table, feat.visit_label(golden["txns"], golden["feature_requests"]))
+    # A single batch is read back as it is.
+    assert "Window" not in table._jdf.queryExecution().sparkPlan().toString()

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollsight.functions import calendar_day, latest
-from tollsight.operators.features import NO_DISCOUNT
+from tollsight.operators.features import NO_DISCOUNT, visit_label
 from tollsight.operators.requests import valid_requests
 from tollsight.operators.scoring import score
 from tollsight.operators.visits import request_keys
 from tollsight.plans.feed import changed_requests
 from tollsight.plans.jobs import features_for
-from tollsight.runtime import join_small
 from tollsight.schemas import FEATURE_KEY, REQUEST_KEY, TXN_COLUMNS
 from tollsight.sources.files import write_by_request
 from tollsight.sources.lines import parse_lines
@@ -131,17 +130,22 @@ def pass_state_stream(txns: DataFrame, out_dir: str, checkpoint: str, **kw) -> S
 def request_labels_stream(txns: DataFrame, requests: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
     """Request labels filled in as the requested days' rows arrive.
 
-    The fixed request table is broadcast (after a size check) into a
-    stream-static join; rows dated after a request's date never match it.
+    Each batch gives the labels of its own rows; those that are new, or were 0 and
+    are now 1, are added to the table. So no row per request and tag is kept in the
+    stream's state. Rows dated after a request's date never change it.
     """
-    keys = request_keys(requests)
-    rq = keys.select(F.col("plaza").alias("_p"), "perf_date")
-    t = txns.select("tag", "plaza", calendar_day("ts").alias("day"))
-    v = join_small(t, rq, {"plaza": "_p"}, "tag").where(F.col("day") <= F.col("perf_date"))
-    agg = v.groupBy("plaza", "perf_date", "tag").agg(
-        F.max(F.when(F.col("day") == F.col("perf_date"), 1).otherwise(0)).alias("txn_on_input_date")
-    )
-    return _upsert_aggregate(agg, UpsertTable(out_dir, FEATURE_KEY), checkpoint, **kw)
+    table, label = UpsertTable(out_dir, FEATURE_KEY), "txn_on_input_date"
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        found = visit_label(batch, requests)
+        old = table.current(batch.sparkSession, before_epoch=epoch)
+        if old is not None:
+            known = old.select(*(F.col(c).alias(f"_{c}") for c in [*FEATURE_KEY, label]))
+            same = [found[c].eqNullSafe(known[f"_{c}"]) for c in FEATURE_KEY]
+            found = found.join(known, same, "left").where(F.col(f"_{label}").isNull() | (F.col(f"_{label}") < F.col(label)))
+        table.write(found.select(*FEATURE_KEY, label), epoch)
+
+    return _start(txns.select(*TXN_COLUMNS), handle, checkpoint, output_mode="append", **kw)
 
 
 # ---------------------------------------------------------------- scores

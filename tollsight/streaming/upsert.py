@@ -36,8 +36,12 @@ class UpsertTable:
         df = self._all(spark)
         if df is None:
             return None
+        epochs = {int(f.rpartition(f"{EPOCH}=")[2].partition("/")[0]) for f in df.inputFiles()}
         if before_epoch is not None:
             df = df.where(F.col(EPOCH) < before_epoch)
+            epochs = {e for e in epochs if e < before_epoch}
+        if len(epochs) < 2:  # no key comes twice in one epoch
+            return df.drop(EPOCH)
         w = Window.partitionBy(*self.keys).orderBy(F.col(EPOCH).desc())
         latest = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
         return latest.drop("_rn", EPOCH)
