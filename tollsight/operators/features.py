@@ -76,19 +76,20 @@ def _requests_at(daily: DataFrame, keys: DataFrame) -> DataFrame:
     return j.withColumn("age", F.datediff("perf_date", "day"))
 
 
-def _with_past(daily: DataFrame, days: int) -> DataFrame:
+def _with_past(daily: DataFrame, days: int, *kept: str) -> DataFrame:
     """Daily rows with the candidate's visits at the plaza up to their day.
 
     trips, passes and states cover all visits so far and ``lately`` lists the visited
     days of the last ``days`` ones; ``next_day`` is the next visit, and ``is_first``
-    marks the first.
+    marks the first. Columns ``kept`` are passed on.
     """
-    visits = Window.partitionBy("tag", "plaza").orderBy(F.unix_date("day"))
+    visits = Window.partitionBy("tag", "plaza").orderBy("day_number")
     so_far = visits.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.where("day is not null").select(
+    return daily.where("day is not null").withColumn("day_number", F.unix_date("day")).select(
         "tag",
         "plaza",
         "day",
+        "day_number",
         "last_ts",
         F.sum("trips").over(so_far).alias("trips"),
         F.max("pass_txn").over(so_far).alias("passes"),
@@ -96,6 +97,7 @@ def _with_past(daily: DataFrame, days: int) -> DataFrame:
         F.collect_list("day").over(visits.rangeBetween(1 - days, 0)).alias("lately"),
         F.lead("day").over(visits).alias("next_day"),
         F.lag("day").over(visits).isNull().alias("is_first"),
+        *kept,
     )
 
 
@@ -114,7 +116,7 @@ def _for_requests(past: DataFrame, keys: DataFrame, lookback_days: int, recent_d
     x = x.select(*past.columns, F.explode(answered).alias("perf_date"))
     window = F.filter("lately", lambda d: (d >= F.date_sub(date, lookback_days)) & (d < date))
     hist = day < date
-    taken = {"day", "last_ts", "trips", "passes", "states", "lately", "next_day", "is_first", "tag", "plaza"}
+    taken = {"day", "day_number", "last_ts", "trips", "passes", "states", "lately", "next_day", "is_first", "tag", "plaza"}
     return x.withColumn("_window", window).select(
         *FEATURE_KEY,
         flag((day == date) | (next_day == date)).alias("txn_on_input_date"),
@@ -305,28 +307,36 @@ def _next_requested(keys: DataFrame, every_day: bool) -> DataFrame:
     return due.select(F.explode(F.sequence(start, before)).alias("_day"), "due")
 
 
-def _with_marks(past: DataFrame, keys: DataFrame, last_seen: bool, compat: bool) -> DataFrame:
-    """Adds ``marks``: where the row's tag was last before each requested date, at any plaza.
+def _with_due(daily: DataFrame, keys: DataFrame, last_seen: bool) -> DataFrame:
+    """Adds ``due`` to the tag's latest passage, at any plaza, since the requested date before it.
 
-    A mark is struct(last_ts, plaza, due) and stands for the tag's latest passage since
-    the requested date before ``due``, so a tag has at most one per requested date.
-    Without ``last_seen`` only passages of the day before are marked. ``compat`` adds
-    ``ever``, the tag's latest passage of all.
+    So a tag has at most one such row per requested date; it is null in all others.
+    Without ``last_seen`` only passages of the day before a requested date have it.
     """
     day = F.col("day")
     if last_seen:
         first = keys.agg(F.date_sub(F.min("perf_date"), 1)).first()[0]
         day = F.greatest(day, F.lit(first).cast("date"))
     following = sized_broadcast(_next_requested(keys, last_seen))
-    x = past.join(following, day == following["_day"], "left").drop("_day")
+    x = daily.join(following, day == following["_day"], "left").drop("_day")
     latest_first = Window.partitionBy("tag", "due").orderBy(F.desc("last_ts"), F.desc("plaza"))
-    is_mark = F.col("due").isNotNull() & (F.col("_place") == 1)
-    whole = Window.partitionBy("tag")
-    found = {"marks": F.collect_list(F.when(is_mark, F.struct("last_ts", "plaza", "due"))).over(whole)}
+    return x.withColumn("_place", F.row_number().over(latest_first)).select(
+        *daily.columns, F.when(F.col("_place") == 1, F.col("due")).alias("due")
+    )
+
+
+def _with_marks(past: DataFrame, compat: bool) -> DataFrame:
+    """Adds ``marks``: where the row's tag was last before each requested date, as struct(last_ts, plaza, due).
+
+    ``compat`` adds ``ever``, the tag's latest passage of all. The window has the order
+    of ``_with_past``, so that its rows, which are long, aren't sorted again.
+    """
+    whole = Window.partitionBy("tag").orderBy("plaza", "day_number")
+    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = {"marks": F.collect_list(F.when(F.col("due").isNotNull(), F.struct("last_ts", "plaza", "due"))).over(whole)}
     if compat:
         found["ever"] = F.max(latest("last_ts", "plaza")).over(whole)
-    x = x.withColumn("_place", F.row_number().over(latest_first)).withColumns(found)
-    return x.withColumn("dues", F.transform("marks", lambda m: m["due"])).drop("due", "_place")
+    return past.withColumns(found).withColumn("dues", F.transform("marks", lambda m: m["due"])).drop("due")
 
 
 def profile_with_timeline(
@@ -347,7 +357,8 @@ def profile_with_timeline(
     candidate rows, and keep the partitioning by tag. So the log is scanned once, and
     candidate rows are neither shuffled nor sorted.
     """
-    past = _with_marks(_with_past(daily, max(lookback_days, recent_days)), keys, last_seen, compat)
+    daily = _with_due(daily.where("day is not null"), keys, last_seen)
+    past = _with_marks(_with_past(daily, max(lookback_days, recent_days), "due"), compat)
     rows = _for_requests(past, keys, lookback_days, recent_days)
     date = F.col("perf_date")
     due = F.get("marks", F.array_position("dues", date).cast("int") - 1)
