@@ -271,11 +271,12 @@ def _distance_rows(with_prev: DataFrame, distances: DataFrame, keys: DataFrame)
 
     Every matching distance row gives a row (repeats multiply); no match gives
     one row with null distance. Distances from requested plazas only are
-    broadcast after a size check.
+    broadcast after a size check. ``_nth`` numbers the distance rows of a pair.
     """
     plazas = keys.select(F.col("plaza").alias("from_plaza")).distinct()
     d = distances.join(sized_broadcast(plazas), "from_plaza", "left_semi")
     d = d.select(F.col("from_plaza").alias("_from"), F.col("to_plaza").alias("_to"), "distance")
+    d = d.withColumn("_nth", F.row_number().over(Window.partitionBy("_from", "_to").orderBy("distance")))
     j = join_small(with_prev, d, {"plaza": "_from", "prev_plaza": "_to"}, "tag", "left", times=SHORT_ROWS)
     dist = F.col("distance")
     return j.withColumns(
@@ -395,13 +396,21 @@ def last_seen(txns: DataFrame, requests: DataFrame, compat: bool = False) -> Dat
 # ---------------------------------------------------------------- assembly
 
 
-def assemble(daily: DataFrame, keys: DataFrame, distances: DataFrame, with_last_seen: bool = False) -> DataFrame:
+def assemble(
+    daily: DataFrame,
+    keys: DataFrame,
+    distances: DataFrame,
+    with_last_seen: bool = False,
+    mark_first: bool = False,
+) -> DataFrame:
     """The labelled model table from a daily summary and request keys.
 
     A candidate's rows are every combination of its distance rows and its
     history same_state values, so (plaza, perf_date, tag) is not unique.
     With ``with_last_seen`` the last plaza and time before the date are added
-    in the same per-tag window that finds the previous day's plaza.
+    in the same per-tag window that finds the previous day's plaza. With
+    ``mark_first``, ``is_first`` is true for one row of each candidate, so that
+    candidates can be counted without keeping their tags.
     """
     prof = profile_with_timeline(daily, keys, previous_day=True, last_seen=with_last_seen)
     timeline = prof.select(
@@ -416,10 +425,12 @@ def assemble(daily: DataFrame, keys: DataFrame, distances: DataFrame, with_last_
         *(LAST_SEEN_COLUMNS if with_last_seen else []),
     )
     rows = _distance_rows(timeline, distances, keys)
-    rows = rows.withColumn("_s", F.explode_outer("history_states")).withColumn(
-        "same_state", F.col("_s.same_state")
-    )
+    rows = rows.select("*", F.posexplode_outer("history_states").alias("_state_at", "_s"))
+    rows = rows.withColumn("same_state", F.col("_s.same_state"))
     extra = LAST_SEEN_COLUMNS if with_last_seen else []
+    if mark_first:
+        is_first = (F.coalesce("_nth", F.lit(1)) == 1) & (F.coalesce("_state_at", F.lit(0)) == 0)
+        extra = [*extra, is_first.alias("is_first")]
     return rows.select(*FEATURE_COLUMNS, *extra)
 
 
@@ -434,12 +445,14 @@ def with_last_seen(features: DataFrame, seen: DataFrame) -> DataFrame:
     return features.join(s, ["perf_date", "tag"], "left").select(*features.columns, *LAST_SEEN_COLUMNS)
 
 
-def build_features(txns: DataFrame, requests: DataFrame, distances: DataFrame) -> DataFrame:
+def build_features(
+    txns: DataFrame, requests: DataFrame, distances: DataFrame, mark_first: bool = False
+) -> DataFrame:
     """One row per candidate of each request (times distance and state rows),
-    with the label and all fifteen model inputs."""
+    with the label and all fifteen model inputs; for ``mark_first`` see ``assemble``."""
     keys = request_keys(requests)
     daily = daily_summary(scan_bounds(txns, keys, "day before"))
-    return assemble(daily, keys, distances)
+    return assemble(daily, keys, distances, mark_first=mark_first)
 
 
 def features_with_last_seen(txns: DataFrame, requests: DataFrame, distances: DataFrame) -> DataFrame:

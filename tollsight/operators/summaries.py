@@ -37,11 +37,15 @@ def candidate_mix(txns: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def feature_profile(features: DataFrame) -> DataFrame:
-    """Per request: row and candidate counts and the mean of key inputs."""
+    """Per request: row and candidate counts and the mean of key inputs.
+
+    ``features`` are built with ``mark_first``: counting the marked rows needs no
+    table of all candidates, as counting distinct tags would.
+    """
     any_pass = (F.col("daily_pass") + F.col("monthly_pass") + F.col("local")) > 0
     return features.groupBy(*REQUEST_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("tag").alias("candidates"),
+        F.count(F.when(F.col("is_first"), F.col("tag"))).alias("candidates"),
         F.avg("txn_on_input_date").alias("label_rate"),
         F.avg("dp").alias("mean_dp"),
         F.avg("nearer").alias("near_share"),

@@ -315,7 +315,9 @@ def candidate_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_profile_per_request(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.feature_profile(build_features(spark, folder))
+    t = _t(spark, folder)
+    rows = features.build_features(t.toll_txns, t.feature_requests, t.plaza_distances, mark_first=True)
+    return summaries.feature_profile(rows)
 
 
 def request_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
