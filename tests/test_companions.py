@@ -78,6 +78,15 @@ def test_misread_tags_equal_all_pairs(spark):
     assert want and sorted(map(tuple, misread_tags(log(spark, passages)).collect())) == sorted(want)
 
 
+def test_tags_are_compared_once_whatever_plazas_they_pass(spark):
+    """Made-up tags that pass twenty plazas each: what is joined are the places of the tags alone."""
+    passages = [(f"TAG{i}", f"P{p:02}", START + datetime.timedelta(days=p)) for i in range(5) for p in range(20)]
+    found = misread_tags(log(spark, [*passages, ("TAGX", "P03", START)]))
+    assert sorted(map(tuple, found.collect())) == [("TAGX", "P03", START, f"TAG{i}", 1) for i in range(5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "rest" in plan and not any("plaza" in line and "rest" in line for line in plan.splitlines() if "Join" in line)
+
+
 def test_distances_equal_floyd_warshall(spark):
     draw = random.Random(5)
     names = [f"{i:02}" for i in range(14)]
